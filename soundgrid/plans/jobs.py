@@ -1,0 +1,25 @@
+"""Jobs that keep stored tables: the current-readings merge and the staged pipeline."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from soundgrid.config import ReadingColumns
+from soundgrid.operators.current import current_readings
+from soundgrid.plans.storage import commit_version, latest_version, read_table
+from soundgrid.sources.tables import READING_COLUMNS
+
+COLS = ReadingColumns()
+
+
+def merge_into_current(spark: SparkSession, deliveries: DataFrame, table_root: str) -> DataFrame:
+    """Merge deliveries into the stored current-readings table at ``table_root``; return the new state.
+
+    The merge is the latest-delivery maximum over the stored rows and the new ones, so merging the
+    same deliveries again, or the input in any split, gives the same table.
+    """
+    previous = latest_version(spark, table_root)
+    incoming = deliveries.select(*READING_COLUMNS)
+    if previous is not None:
+        incoming = read_table(spark, previous).select(*READING_COLUMNS).unionByName(incoming)
+    return read_table(spark, commit_version(current_readings(incoming, COLS), table_root))

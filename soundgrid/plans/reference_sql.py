@@ -66,19 +66,21 @@ clean_clip AS (
   FROM grid g LEFT JOIN clip_rule n ON g.site = n.site AND g.timestamp = n.timestamp
 )"""
 
-# Rolling statistics over 15 rows, event points with k = 2, runs (gaps and islands) and events.
-_EVENTS = """,
+def _events(source: str = "clean", window: int = 15, k: float = 2.0, min_minutes: float = 3.0) -> str:
+    """Rolling statistics over ``window`` rows of ``source``, event points, runs (gaps and islands), events."""
+    minp = max(3, window // 3)
+    mean, std = f"LAeq_roll_mean_{window}min", f"LAeq_roll_std_{window}min"
+    return f""",
 rolling AS (
   SELECT *,
-         CASE WHEN count(LAeq_dB) OVER w >= 5 THEN avg(LAeq_dB) OVER w END AS LAeq_roll_mean_15min,
-         CASE WHEN count(LAeq_dB) OVER w >= 5 THEN stddev_samp(LAeq_dB) OVER w END AS LAeq_roll_std_15min
-  FROM clean
-  WINDOW w AS (PARTITION BY site ORDER BY timestamp ROWS BETWEEN 14 PRECEDING AND CURRENT ROW)
+         CASE WHEN count(LAeq_dB) OVER w >= {minp} THEN avg(LAeq_dB) OVER w END AS {mean},
+         CASE WHEN count(LAeq_dB) OVER w >= {minp} THEN stddev_samp(LAeq_dB) OVER w END AS {std}
+  FROM {source}
+  WINDOW w AS (PARTITION BY site ORDER BY timestamp ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW)
 ),
 points AS (
-  SELECT site, timestamp, LAeq_dB, LAeq_roll_mean_15min + 2 * LAeq_roll_std_15min AS threshold,
-         coalesce(LAeq_roll_std_15min > 0 AND LAeq_dB > LAeq_roll_mean_15min + 2 * LAeq_roll_std_15min, false)
-           AS is_event_point
+  SELECT site, timestamp, LAeq_dB, {mean} + {k} * {std} AS threshold,
+         coalesce({std} > 0 AND LAeq_dB > {mean} + {k} * {std}, false) AS is_event_point
   FROM rolling
 ),
 islands AS (
@@ -95,12 +97,15 @@ events AS (
   SELECT site, start_time, end_time,
          CAST(floor(date_diff('microsecond', start_time, end_time) / 60000000.0 + 1) AS BIGINT) AS duration_min,
          LAeq_peak, LAeq_mean
-  FROM runs WHERE date_diff('microsecond', start_time, end_time) / 60000000.0 + 1 >= 3
+  FROM runs WHERE date_diff('microsecond', start_time, end_time) / 60000000.0 + 1 >= {min_minutes}
 )"""
 
 
-def _metrics(source: str, bin_expr: str, step: str, label: str = "bin") -> str:
-    """Window metrics over ``source`` with ``bin_expr`` (in terms of ``timestamp``) and bin ``step``."""
+_EVENTS = _events()
+
+
+def _metric_ctes(source: str, bin_expr: str, step: str) -> str:
+    """Bins of ``source`` by ``bin_expr`` (in terms of ``timestamp``), every bin of each site, and the statistics."""
     return f""",
 binned AS (SELECT site, {bin_expr} AS bin, LAeq_dB, LAmax_dB FROM {source}),
 span AS (SELECT site, min(bin) AS lo, max(bin) AS hi FROM binned GROUP BY site),
@@ -109,11 +114,18 @@ agg AS (
   SELECT site, bin, avg(LAeq_dB) AS LAeq_mean, quantile_cont(LAeq_dB, 0.95) AS LAeq_p95,
          max(LAmax_dB) AS LAmax_max, count(LAeq_dB) AS n_samples
   FROM binned GROUP BY site, bin
-)
-SELECT a.{label} AS timestamp, g.LAeq_mean, g.LAeq_p95, g.LAmax_max, coalesce(g.n_samples, 0) AS n_samples, a.site
+)"""
+
+
+_METRICS_SELECT = """
+SELECT a.bin AS timestamp, g.LAeq_mean, g.LAeq_p95, g.LAmax_max, coalesce(g.n_samples, 0) AS n_samples, a.site
 FROM all_bins a LEFT JOIN agg g ON a.site = g.site AND a.bin = g.bin"""
 
 
+def _metrics(source: str, bin_expr: str, step: str) -> str:
+    return _metric_ctes(source, bin_expr, step) + _METRICS_SELECT
+
+
 _HOUR = "time_bucket(INTERVAL 1 HOUR, timestamp)"
 
 CURRENT_READINGS_SQL = "WITH" + _CURRENT + "\nSELECT * FROM current_readings"
@@ -208,3 +220,43 @@ agg AS (
 SELECT a.site, CAST(a.width_min AS INTEGER) AS width_min, a.bin AS timestamp, g.LAeq_mean, g.LAeq_p95, g.LAmax_max,
        coalesce(g.n_samples, 0) AS n_samples
 FROM all_bins a LEFT JOIN agg g ON a.width_min = g.width_min AND a.site = g.site AND a.bin = g.bin"""
+STRICT_EVENTS_SQL = "WITH" + _CURRENT + _events(k=3.0, min_minutes=5) + "\nSELECT * FROM events"
+EVENTS_WINDOW_60_SQL = "WITH" + _CURRENT + _events(window=60) + "\nSELECT * FROM events"
+ROLLING_STATS_60_SQL = "WITH" + _CURRENT + _events(window=60) + "\nSELECT * FROM rolling"
+UNALIGNED_EVENTS_SQL = "WITH" + _CURRENT + _events(source="nan_rule") + "\nSELECT * FROM events"
+EVENTS_K_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"(WITH{_CURRENT}{_events(k=k)}\nSELECT CAST({k} AS DOUBLE) AS k, * FROM events)" for k in (1.5, 2.0, 2.5, 3.0)
+)
+HOURLY_METRICS_WITH_EVENTS_SQL = "WITH" + _CURRENT + _EVENTS + _metric_ctes("clean", _HOUR, "INTERVAL 1 HOUR") + """,
+hourly AS (""" + _METRICS_SELECT + """
+),
+event_marks AS (
+  SELECT r.site, r.timestamp, e.site IS NOT NULL AS in_event
+  FROM rolling r LEFT JOIN events e ON r.site = e.site AND r.timestamp BETWEEN e.start_time AND e.end_time
+),
+event_rows AS (
+  SELECT site, time_bucket(INTERVAL 1 HOUR, timestamp) AS bin, count(*) AS n FROM event_marks WHERE in_event GROUP BY 1, 2
+),
+started AS (SELECT site, time_bucket(INTERVAL 1 HOUR, start_time) AS bin, count(*) AS n FROM events GROUP BY 1, 2)
+SELECT h.*, coalesce(r.n, 0) AS event_rows, coalesce(s.n, 0) AS events_started
+FROM hourly h LEFT JOIN event_rows r ON h.site = r.site AND h.timestamp = r.bin
+LEFT JOIN started s ON h.site = s.site AND h.timestamp = s.bin"""
+DROPPED_READINGS_SQL = """
+WITH ranked AS (
+  SELECT *, CASE WHEN timestamp IS NOT NULL AND site IS NOT NULL THEN row_number() OVER (
+           PARTITION BY site, timestamp ORDER BY received_at DESC,
+           CASE WHEN isnan(LAeq_dB) THEN NULL ELSE LAeq_dB END DESC NULLS LAST,
+           CASE WHEN isnan(LAmax_dB) THEN NULL ELSE LAmax_dB END DESC NULLS LAST, quality_flag DESC NULLS LAST) END AS rnk
+  FROM noise_readings
+),
+firsts AS (SELECT site, min(timestamp) AS first_time FROM noise_readings WHERE timestamp IS NOT NULL AND site IS NOT NULL
+           GROUP BY site),
+tagged AS (
+  SELECT r.timestamp, r.site, r.LAeq_dB, r.LAmax_dB, r.quality_flag, r.received_at,
+         CASE WHEN r.timestamp IS NULL THEN 'no_time'
+              WHEN r.site IS NULL THEN 'no_site'
+              WHEN r.rnk > 1 THEN 'superseded'
+              WHEN date_diff('microsecond', f.first_time, r.timestamp) % 60000000 <> 0 THEN 'off_grid' END AS reason
+  FROM ranked r LEFT JOIN firsts f ON r.site = f.site
+)
+SELECT * FROM tagged WHERE reason IS NOT NULL"""

@@ -322,3 +322,115 @@ def hourly_metrics_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = add_rolling_stats(base, 15, step_seconds=60, keep_position=True)
     ev = detect_events(stats, EventConfig(), step_seconds=60)
     return metrics_with_events(window_metrics(base, "1h"), mark_events(stats, ev), ev)
+
+
+# ---------------------------------------------------------------- uploads, exports and staged jobs
+
+
+def _uploads(spark: SparkSession, data_dir: str):
+    from soundgrid.sources.tables import read_logger_files
+
+    return read_logger_files(spark, data_dir)
+
+
+def parse_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of every uploaded CSV file as a typed reading row."""
+    from soundgrid.sources.logger_files import parse_logger_files as parse
+
+    return parse(_uploads(spark, data_dir))
+
+
+def preprocess_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads to the stored clean table (upload time as delivery time); returns the quality counts."""
+    from soundgrid.sources.logger_files import uploads_as_deliveries
+
+    stored = _store(spark, clean_current(uploads_as_deliveries(_uploads(spark, data_dir))), "uploads", "clean")
+    return quality_summary(stored)
+
+
+def detect_events_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detection on the clean table that the upload cleaning job stores."""
+    preprocess_logger_files(spark, data_dir).collect()
+    stored = read_table(spark, job_dir(spark, "uploads", "clean"))
+    return detect_events(add_rolling_stats(stored, 15, step_seconds=60, keep_position=True), step_seconds=60)
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table written as CSV and read back by header name with strict types."""
+    from soundgrid.plans.pipeline import CLEAN_SCHEMA
+    from soundgrid.sources.csv_io import read_csv, write_csv
+
+    path = write_csv(clean(spark, data_dir), job_dir(spark, "exports", "clean_csv"))
+    return read_csv(spark, path, CLEAN_SCHEMA)
+
+
+def sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table as one CSV file ordered by site and time, read back with each line's position."""
+    from soundgrid.plans.pipeline import CLEAN_SCHEMA
+    from soundgrid.sources.csv_io import read_csv_with_position, write_csv
+
+    ordered = clean(spark, data_dir).orderBy("site", "timestamp")
+    path = write_csv(ordered, job_dir(spark, "exports", "clean_sorted"), single_file=True)
+    return read_csv_with_position(spark, path, CLEAN_SCHEMA)
+
+
+def clean_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning that refuses repeated (site, timestamp) deliveries, failing before it writes anything."""
+    from soundgrid.plans.strict import clean_without_duplicates
+
+    return clean_without_duplicates(read_readings(spark, data_dir), job_dir(spark, "strict", "clean"))
+
+
+def _stage_tables(spark: SparkSession, name: str):
+    from soundgrid.plans.pipeline import StageTables
+
+    return StageTables(job_dir(spark, name))
+
+
+def run_all_stages(spark: SparkSession, data_dir: str, site: str = REPORT_SITE) -> DataFrame:
+    """The whole staged job; returns its quality counts and event count."""
+    from soundgrid.plans.pipeline import run_all_stages as run
+
+    return run(read_readings(spark, data_dir), _stage_tables(spark, "pipeline"), site)
+
+
+def metrics_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics stage on its own, after the cleaning stage has stored the clean table."""
+    from soundgrid.plans.pipeline import cleaning_stage, metrics_stage as stage
+
+    tables = _stage_tables(spark, "metrics_stage")
+    cleaning_stage(read_readings(spark, data_dir), tables).collect()
+    return stage(spark, tables)
+
+
+def events_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detection stage on its own, reading the stored rolling table."""
+    from soundgrid.plans.pipeline import cleaning_stage, events_stage as stage, metrics_stage as metrics
+
+    tables = _stage_tables(spark, "events_stage")
+    cleaning_stage(read_readings(spark, data_dir), tables).collect()
+    metrics(spark, tables)
+    return stage(spark, tables)
+
+
+def reports_stage(spark: SparkSession, data_dir: str, site: str = REPORT_SITE) -> DataFrame:
+    """The report stage on its own, reading the rolling and event tables the whole job stored."""
+    from soundgrid.plans.pipeline import reports_stage as stage
+    from soundgrid.plans.pipeline import run_all_stages as run
+
+    tables = _stage_tables(spark, "reports_stage")
+    run(read_readings(spark, data_dir), tables, site)
+    return stage(spark, tables, site)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Two refreshes: deliveries received before ``cutoff``, then the rest; returns the final counts."""
+    import uuid
+
+    from soundgrid.plans.incremental import refresh
+
+    raw = read_readings(spark, data_dir)
+    state = job_dir(spark, "incremental", uuid.uuid4().hex)
+    before = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+    refresh(spark, raw.where(before), state)
+    return refresh(spark, raw.where(~before), state)

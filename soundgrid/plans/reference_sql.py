@@ -260,3 +260,31 @@ tagged AS (
   FROM ranked r LEFT JOIN firsts f ON r.site = f.site
 )
 SELECT * FROM tagged WHERE reason IS NOT NULL"""
+
+_MINUTE_GRID = "grid AS (\n  SELECT site, unnest(generate_series(first_time, last_time, INTERVAL 1 MINUTE)) AS timestamp FROM bounds\n)"
+assert _MINUTE_GRID in _CURRENT
+# The clean table with each site's registered logging interval as its step (60 s when unregistered).
+_CURRENT_SITE_STEPS = _CURRENT.replace(
+    _MINUTE_GRID,
+    """grid AS (
+  SELECT b.site, unnest(generate_series(b.first_time, b.last_time, to_seconds(coalesce(m.sample_interval_s, 60)))) AS timestamp
+  FROM bounds b LEFT JOIN monitoring_sites m ON b.site = m.site
+)""",
+)
+# The clean table of the reference station alone on a one-second grid.
+_CURRENT_STATION_1S = _CURRENT.replace(
+    _MINUTE_GRID,
+    """grid AS (
+  SELECT site, unnest(generate_series(first_time, last_time, INTERVAL 1 SECOND)) AS timestamp
+  FROM bounds WHERE site = 'RS00001'
+)""",
+)
+CLEAN_SITE_INTERVAL_SQL = "WITH" + _CURRENT_SITE_STEPS + "\nSELECT * FROM clean"
+REFERENCE_STATION_CLEAN_1S_SQL = "WITH" + _CURRENT_STATION_1S + "\nSELECT * FROM clean"
+REFERENCE_STATION_EVENTS_1S_SQL = "WITH" + _CURRENT_STATION_1S + _EVENTS + "\nSELECT * FROM events"
+SORTED_EXPORT_SQL = "WITH" + _CURRENT + "\nSELECT row_number() OVER (ORDER BY site, timestamp) AS row_no, * FROM clean"
+STAGE_COUNTS_SQL = "WITH" + _CURRENT + _EVENTS + """
+SELECT (SELECT count(*) FROM clean) AS total_rows,
+       (SELECT count(*) FROM clean WHERE data_quality = 'OK') AS ok_rows,
+       (SELECT count(*) FROM clean WHERE data_quality <> 'OK') AS missing_or_outlier_rows,
+       (SELECT count(*) FROM events) AS n_events"""

@@ -288,3 +288,7 @@ SELECT (SELECT count(*) FROM clean) AS total_rows,
        (SELECT count(*) FROM clean WHERE data_quality = 'OK') AS ok_rows,
        (SELECT count(*) FROM clean WHERE data_quality <> 'OK') AS missing_or_outlier_rows,
        (SELECT count(*) FROM events) AS n_events"""
+QUALITY_BY_SITE_SQL = "WITH" + _CURRENT + """
+SELECT site, count(*) AS total_rows, count(*) FILTER (WHERE data_quality = 'OK') AS ok_rows,
+       count(*) FILTER (WHERE data_quality <> 'OK') AS missing_or_outlier_rows
+FROM clean GROUP BY site"""

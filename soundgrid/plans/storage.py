@@ -40,17 +40,33 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return rows[0]["path"] if rows else None
 
 
-def commit_version(df: DataFrame, root: str) -> str:
+def commit_version(df: DataFrame, root: str, number: int | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root`` and record it; returns its folder.
 
     A table that is read while its next state is computed cannot be overwritten in place, so each
     state goes to its own folder. The version list is appended only after the data is written, so a
     stopped job leaves the previous version current.
+
+    ``number`` names the version explicitly (a stream uses its batch id, so a replayed batch rewrites
+    its own version instead of adding one).
     """
     spark = df.sparkSession
-    previous = latest_version(spark, root)
-    number = 0 if previous is None else int(previous.rsplit("-", 1)[1]) + 1
+    if number is None:
+        previous = latest_version(spark, root)
+        number = 0 if previous is None else int(previous.rsplit("-", 1)[1]) + 1
     path = posixpath.join(root, f"version-{number}")
     write_table(df, path)
     spark.createDataFrame([(number, path)], "version long, path string").write.mode("append").parquet(_manifest(root))
     return path
+
+
+def latest_version_before(spark: SparkSession, root: str, number: int) -> str | None:
+    """Folder of the newest committed version numbered below ``number``."""
+    try:
+        listing = spark.read.parquet(_manifest(root))
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    rows = listing.where(F.col("version") < number).orderBy(F.col("version").desc()).limit(1).collect()
+    return rows[0]["path"] if rows else None

@@ -1,10 +1,9 @@
 """Episode detection: points above an adaptive threshold, runs of adjacent points, run summaries.
 
 Runs are found without ordering a whole site in one task. Rows carry their dense position ``_idx``
-and chunk ``_chunk`` (see ``rolling``). A run containing a flagged row at position ``p`` starts just
-after the last unflagged position before ``p``. That "last break" is a running maximum inside the
-row's chunk, combined with the running maximum over earlier chunks, which comes from a table with one
-row per chunk. Flagged rows, usually a small share, are then grouped by (site, run start).
+and chunk ``_chunk`` (see ``rolling``). Inside each chunk, a running maximum of unflagged positions
+splits the flagged rows into fragments, which are summarised in the same pass. Fragments that meet at
+a chunk edge belong to one run; they are merged on the small table of fragments, never on the rows.
 """
 
 from __future__ import annotations
@@ -54,6 +53,37 @@ def event_points(
     )
 
 
+def _fragments(
+    points: DataFrame,
+    keys: Sequence[str],
+    step_seconds: int | None,
+    cols: ReadingColumns,
+    chunk_rows: int,
+) -> DataFrame:
+    """Flagged rows with ``_frag``: the position where their stretch of flagged rows begins within
+    their chunk (the chunk's first position when the stretch is already open at the chunk start)."""
+    base = with_position(points, keys, cols.time, step_seconds)
+    if CHUNK not in base.columns:
+        base = base.withColumn(CHUNK, floor_div(F.col(INDEX), max(int(chunk_rows), 1)))
+    in_chunk = Window.partitionBy(*keys, CHUNK)
+    so_far = in_chunk.orderBy(INDEX).rowsBetween(Window.unboundedPreceding, 0)
+    last_break = F.max(F.when(~F.col(POINT), F.col(INDEX))).over(so_far)
+    start = F.coalesce(last_break + 1, F.min(INDEX).over(in_chunk))
+    return base.withColumn("_frag", start).where(F.col(POINT))
+
+
+def _stitch(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number whole runs over the small table of fragments (one row per flagged stretch per chunk).
+
+    A fragment continues the previous one exactly when it starts right after it ends, which happens
+    only across a chunk edge. ``_run`` is the position of the run's first row.
+    """
+    order = Window.partitionBy(*keys).orderBy("_first_idx")
+    continues = F.coalesce(F.col("_first_idx") == F.lag("_last_idx").over(order) + 1, F.lit(False))
+    numbered = fragments.withColumn("_run_no", F.sum(F.when(continues, 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.withColumn("_run", F.min("_first_idx").over(Window.partitionBy(*keys, "_run_no")))
+
+
 def number_runs(
     points: DataFrame,
     *,
@@ -67,23 +97,45 @@ def number_runs(
     Runs are maximal stretches of adjacent rows (by position, not by time) that are all event points.
     """
     keys = [*by, cols.site]
-    base = with_position(points, keys, cols.time, step_seconds)
-    if CHUNK not in base.columns:
-        base = base.withColumn(CHUNK, floor_div(F.col(INDEX), max(int(chunk_rows), 1)))
-    is_break = F.when(~F.col(POINT), F.col(INDEX))
-    so_far = Window.partitionBy(*keys, CHUNK).orderBy(INDEX).rowsBetween(Window.unboundedPreceding, 0)
-    local = base.withColumn("_local_break", F.max(is_break).over(so_far))
-    per_chunk = base.groupBy(*keys, CHUNK).agg(F.max(is_break).alias("_chunk_break"), F.min(INDEX).alias("_chunk_first"))
-    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.select(
-        *keys,
-        CHUNK,
-        F.max("_chunk_break").over(earlier).alias("_earlier_break"),
-        F.min("_chunk_first").over(Window.partitionBy(*keys)).alias("_key_first"),
+    rows = _fragments(points, keys, step_seconds, cols, chunk_rows)
+    frags = rows.groupBy(*keys, CHUNK, "_frag").agg(F.min(INDEX).alias("_first_idx"), F.max(INDEX).alias("_last_idx"))
+    runs = _stitch(frags, keys).select(*keys, CHUNK, "_frag", "_run")
+    return rows.join(runs, on=[*keys, CHUNK, "_frag"], how="inner")
+
+
+def run_summaries(
+    points: DataFrame,
+    *,
+    by: Sequence[str] = (),
+    step_seconds: int | None = 60,
+    cols: ReadingColumns = DEFAULT_COLUMNS,
+    chunk_rows: int = ROLLING_CHUNK_ROWS,
+) -> DataFrame:
+    """One row per run: ``_run``, first and last time, peak, level sum and count, row count.
+
+    Fragments are summarised in the pass that finds them (the grouping reuses that pass's
+    partitioning), then merged across chunk edges on the small fragment table, so the readings are
+    read and shuffled once.
+    """
+    keys = [*by, cols.site]
+    rows = _fragments(points, keys, step_seconds, cols, chunk_rows)
+    frags = rows.groupBy(*keys, CHUNK, "_frag").agg(
+        F.min(INDEX).alias("_first_idx"),
+        F.max(INDEX).alias("_last_idx"),
+        F.min(cols.time).alias("_start"),
+        F.max(cols.time).alias("_end"),
+        F.max(cols.laeq).alias("_peak"),
+        F.sum(cols.laeq).alias("_sum"),
+        F.count(cols.laeq).alias("_n"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    return _stitch(frags, keys).groupBy(*keys, "_run").agg(
+        F.min("_start").alias("start_time"),
+        F.max("_end").alias("end_time"),
+        F.max("_peak").alias("LAeq_peak"),
+        (F.sum("_sum") / F.sum("_n")).alias("LAeq_mean"),
+        F.sum("_rows").alias("run_rows"),
     )
-    flagged = local.where(F.col(POINT)).join(per_chunk, on=[*keys, CHUNK], how="inner")
-    last_break = F.coalesce(F.greatest("_local_break", "_earlier_break"), F.col("_key_first") - 1)
-    return flagged.withColumn("_run", last_break + 1).drop("_local_break", "_earlier_break", "_key_first")
 
 
 def event_runs(runs: DataFrame, cols: ReadingColumns = DEFAULT_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
@@ -99,25 +151,19 @@ def event_runs(runs: DataFrame, cols: ReadingColumns = DEFAULT_COLUMNS, by: Sequ
     )
 
 
-def summarise_runs(
-    runs: DataFrame,
+def keep_events(
+    summaries: DataFrame,
     min_duration_min: float = 3.0,
     cols: ReadingColumns = DEFAULT_COLUMNS,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per run lasting at least ``min_duration_min`` minutes.
+    """Runs lasting at least ``min_duration_min`` minutes, in the events layout.
 
     Duration is ``(end - start)`` in fractional minutes plus one, whatever the grid step; the output
     truncates it to whole minutes. The peak and mean are of LAeq.
     """
-    summary = runs.groupBy(*by, cols.site, "_run").agg(
-        F.min(cols.time).alias("start_time"),
-        F.max(cols.time).alias("end_time"),
-        F.max(cols.laeq).alias("LAeq_peak"),
-        F.avg(cols.laeq).alias("LAeq_mean"),
-    )
     duration = minutes_between(F.col("start_time"), F.col("end_time")) + 1
-    return summary.where(duration >= F.lit(float(min_duration_min))).select(
+    return summaries.where(duration >= F.lit(float(min_duration_min))).select(
         *by,
         F.col(cols.site).alias("site"),
         "start_time",
@@ -141,8 +187,7 @@ def detect_events(
     grid per site (as the clean table is); ``None`` counts row positions instead.
     """
     points = event_points(rolled, cfg.k_sigma, cfg.window, cols)
-    runs = number_runs(points, step_seconds=step_seconds, cols=cols)
-    return summarise_runs(runs, cfg.min_duration_min, cols)
+    return keep_events(run_summaries(points, step_seconds=step_seconds, cols=cols), cfg.min_duration_min, cols)
 
 
 def detect_events_from_clean(
@@ -173,5 +218,5 @@ def detect_events_for_ks(
     mean_col, std_col = rolling_column_names(cfg.window)
     per_k = rolled.withColumn("k", F.explode(F.array(*[F.lit(float(k)) for k in ks])))
     points = per_k.withColumn(POINT, event_point_expr(cols.laeq, mean_col, std_col, "k"))
-    runs = number_runs(points, by=["k"], step_seconds=step_seconds, cols=cols)
-    return summarise_runs(runs, cfg.min_duration_min, cols, by=["k"])
+    summaries = run_summaries(points, by=["k"], step_seconds=step_seconds, cols=cols)
+    return keep_events(summaries, cfg.min_duration_min, cols, by=["k"])

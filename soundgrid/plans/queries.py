@@ -37,7 +37,7 @@ from soundgrid.operators.rolling import add_rolling_stats
 from soundgrid.operators.windows import Bins, multi_width_metrics, window_metrics
 from soundgrid.plans.cleaning import CLEAN_COLUMNS, clean_current
 from soundgrid.plans.storage import read_table, write_table
-from soundgrid.session import job_dir
+from soundgrid.session import job_dir, materialize
 from soundgrid.sources.tables import read_readings, read_site_steps
 
 COLS = ReadingColumns()
@@ -290,8 +290,8 @@ def series_with_events(spark: SparkSession, data_dir: str, site: str = REPORT_SI
 
 
 def series_with_events_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event-marked series of every site."""
-    stats = rolled(spark, data_dir, keep_position=True)
+    """The event-marked series of every site; the rolling table feeds both sides, so it is stored once."""
+    stats = materialize(rolled(spark, data_dir, keep_position=True))
     return mark_events(stats, detect_events(stats, EventConfig(), step_seconds=60))
 
 
@@ -317,9 +317,12 @@ def event_profile_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_metrics_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly metrics with the event rows and events started in each hour."""
-    base = clean(spark, data_dir)
-    stats = add_rolling_stats(base, 15, step_seconds=60, keep_position=True)
+    """Hourly metrics with the event rows and events started in each hour.
+
+    The clean and rolling tables each feed several branches, so each is stored once.
+    """
+    base = materialize(clean(spark, data_dir))
+    stats = materialize(add_rolling_stats(base, 15, step_seconds=60, keep_position=True))
     ev = detect_events(stats, EventConfig(), step_seconds=60)
     return metrics_with_events(window_metrics(base, "1h"), mark_events(stats, ev), ev)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every entry point of this library runs under. Wall-clock times are TIMESTAMP_NTZ, so the
 # session zone only matters for conversions this library avoids; UTC keeps any that slip in harmless.
@@ -48,3 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for a job's stored tables, below the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), "soundgrid-tables", *parts)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used where one table feeds several branches of a job, so it is computed once, and its lineage is
+    cut: a lost executor re-reads the copy instead of recomputing from the raw deliveries.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -292,3 +292,71 @@ QUALITY_BY_SITE_SQL = "WITH" + _CURRENT + """
 SELECT site, count(*) AS total_rows, count(*) FILTER (WHERE data_quality = 'OK') AS ok_rows,
        count(*) FILTER (WHERE data_quality <> 'OK') AS missing_or_outlier_rows
 FROM clean GROUP BY site"""
+# The wide heatmap: one column per hour of day, named "0" to "23".
+HEATMAP_WIDE_SQL = (
+    "WITH cells AS (" + HEATMAP_SQL + ")\nSELECT date, "
+    + ", ".join(f'max(LAeq_mean) FILTER (WHERE hour = {h}) AS "{h}"' for h in range(24))
+    + "\nFROM cells GROUP BY date"
+)
+
+# Upload lines bound by header name: tokens that mean "no value", time and level layouts.
+_PARSED_UPLOADS = r"""
+split_files AS (
+  SELECT file_id, uploaded_at, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
+  FROM logger_files
+),
+numbered AS (
+  SELECT file_id, uploaded_at, string_split(lines[1], ',') AS header, lines[i] AS line, i
+  FROM split_files, LATERAL (SELECT unnest(generate_series(2, len(lines))) AS i)
+),
+data_lines AS (
+  SELECT file_id, uploaded_at, header, string_split(line, ',') AS fields,
+         CAST(row_number() OVER (PARTITION BY file_id ORDER BY i) AS INTEGER) AS line_no
+  FROM numbered WHERE line <> ''
+),
+fields AS (
+  SELECT file_id, uploaded_at, line_no,
+         CASE WHEN list_position(header, 'timestamp') > 0 THEN fields[list_position(header, 'timestamp')] END AS t,
+         CASE WHEN list_position(header, 'site') > 0 THEN fields[list_position(header, 'site')] END AS s,
+         CASE WHEN list_position(header, 'LAeq_dB') > 0 THEN fields[list_position(header, 'LAeq_dB')] END AS a,
+         CASE WHEN list_position(header, 'LAmax_dB') > 0 THEN fields[list_position(header, 'LAmax_dB')] END AS b,
+         CASE WHEN list_position(header, 'quality_flag') > 0 THEN fields[list_position(header, 'quality_flag')] END AS q
+  FROM data_lines
+),
+tokens AS (
+  SELECT file_id, uploaded_at, line_no,
+         CASE WHEN t IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '') THEN NULL ELSE t END AS t,
+         CASE WHEN s IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '') THEN NULL ELSE s END AS s,
+         CASE WHEN a IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '') THEN NULL ELSE a END AS a,
+         CASE WHEN b IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '') THEN NULL ELSE b END AS b,
+         CASE WHEN q IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '') THEN NULL ELSE q END AS q
+  FROM fields
+),
+parsed_uploads AS (
+  SELECT file_id, line_no,
+         CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+              THEN TRY_CAST(replace(t, 'T', ' ') AS TIMESTAMP) END AS timestamp,
+         s AS site,
+         CASE WHEN regexp_full_match(a, '\s*-?\d+(\.\d+)?\s*') THEN CAST(trim(a) AS DOUBLE) END AS LAeq_dB,
+         CASE WHEN regexp_full_match(b, '\s*-?\d+(\.\d+)?\s*') THEN CAST(trim(b) AS DOUBLE) END AS LAmax_dB,
+         q AS quality_flag, uploaded_at
+  FROM tokens
+)"""
+PARSED_UPLOADS_SQL = "WITH" + _PARSED_UPLOADS + (
+    "\nSELECT file_id, line_no, timestamp, site, LAeq_dB, LAmax_dB, quality_flag FROM parsed_uploads"
+)
+# The cleaning chain over upload lines: the latest upload wins a key, its upload time as delivery time.
+_UPLOAD_CURRENT = _CURRENT.replace(
+    _CURRENT[_CURRENT.index("keyed AS ("):_CURRENT.index("masked AS (")],
+    """current_readings AS (
+  SELECT timestamp, site, LAeq_dB, LAmax_dB, quality_flag, uploaded_at AS received_at
+  FROM parsed_uploads WHERE timestamp IS NOT NULL AND site IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site, timestamp ORDER BY uploaded_at DESC, file_id DESC, line_no DESC) = 1
+),
+""",
+)
+UPLOADS_QUALITY_SUMMARY_SQL = "WITH" + _PARSED_UPLOADS + "," + _UPLOAD_CURRENT + """
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE data_quality = 'OK') AS ok_rows,
+       count(*) FILTER (WHERE data_quality <> 'OK') AS missing_or_outlier_rows
+FROM clean"""
+UPLOADS_EVENTS_SQL = "WITH" + _PARSED_UPLOADS + "," + _UPLOAD_CURRENT + _EVENTS + "\nSELECT * FROM events"

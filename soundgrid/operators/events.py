@@ -66,7 +66,7 @@ def _fragments(
     if CHUNK not in base.columns:
         base = base.withColumn(CHUNK, floor_div(F.col(INDEX), max(int(chunk_rows), 1)))
     in_chunk = Window.partitionBy(*keys, CHUNK)
-    so_far = in_chunk.orderBy(INDEX).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = in_chunk.orderBy(cols.time).rowsBetween(Window.unboundedPreceding, 0)
     last_break = F.max(F.when(~F.col(POINT), F.col(INDEX))).over(so_far)
     start = F.coalesce(last_break + 1, F.min(INDEX).over(in_chunk))
     return base.withColumn("_frag", start).where(F.col(POINT))

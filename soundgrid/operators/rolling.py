@@ -94,7 +94,9 @@ def add_rolling_stats(
     in_tail = (F.col(INDEX) - chunk * size) >= size - (window - 1)
     targets = F.when(in_tail, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))
     spread = base.withColumn(CHUNK, F.explode(targets)).withColumn("_halo", F.col(CHUNK) != chunk)
-    frame = Window.partitionBy(*keys, CHUNK).orderBy(INDEX).rowsBetween(-(window - 1), 0)
+    # positions grow with time within a site, so time order is position order; ordering by time
+    # lets the window share the sort of an upstream grouping by (site, chunk, time)
+    frame = Window.partitionBy(*keys, CHUNK).orderBy(cols.time).rowsBetween(-(window - 1), 0)
     level = F.col(cols.laeq)
     enough = F.count(level).over(frame) >= rolling_min_periods(window)
     rolled = spread.withColumns(

@@ -35,7 +35,7 @@ from soundgrid.operators.reports import (
 )
 from soundgrid.operators.rolling import add_rolling_stats
 from soundgrid.operators.windows import Bins, multi_width_metrics, window_metrics
-from soundgrid.plans.cleaning import CLEAN_COLUMNS, clean_current
+from soundgrid.plans.cleaning import CLEAN_COLUMNS, clean_current, clean_with_rolling_stats
 from soundgrid.plans.storage import read_table, write_table
 from soundgrid.session import job_dir, materialize
 from soundgrid.sources.tables import read_readings, read_site_steps
@@ -59,8 +59,9 @@ def clean(spark: SparkSession, data_dir: str, cfg: CleanConfig = CleanConfig())
 
 
 def rolled(spark: SparkSession, data_dir: str, window: int = 15, keep_position: bool = False) -> DataFrame:
-    """The clean table with trailing rolling statistics."""
-    return add_rolling_stats(clean(spark, data_dir), window, step_seconds=60, keep_position=keep_position)
+    """The clean table with trailing rolling statistics, built with one shuffle of the readings."""
+    out = clean_with_rolling_stats(current(spark, data_dir), window)
+    return out if keep_position else out.drop("_idx", "_chunk")
 
 
 def events(spark: SparkSession, data_dir: str, cfg: EventConfig = EventConfig()) -> DataFrame:

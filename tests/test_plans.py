@@ -12,10 +12,20 @@ def test_detection_plan_has_no_python_and_chunked_windows(spark, sf001):
     assert "Python" not in text and "ArrowEval" not in text
     windows = [ln for ln in text.splitlines() if "Window [" in ln]
     assert windows
-    # every window over the readings is partitioned by chunk; only the small per-chunk table is
-    # windowed by site alone
-    big = [ln for ln in windows if "_idx" in ln.split("windowspecdefinition", 1)[-1] and "_chunk_break" not in ln]
-    assert big and all("_chunk" in ln.split("windowspecdefinition", 1)[-1] for ln in big)
+    for ln in windows:
+        partition = ln.rsplit("], [", 2)[1] if ln.count("], [") >= 2 else ln.rsplit("], [", 1)[-1]
+        # windows over readings are partitioned by chunk; only the small fragment table is windowed by site
+        assert "_chunk" in partition or "_first_idx" in ln or "_run_no" in ln, ln
+
+
+def test_rolling_and_detection_shuffle_the_readings_once(spark, sf001):
+    text = plan_text(Q.events(spark, sf001))
+    exchanges = [ln for ln in text.splitlines() if "Exchange hashpartitioning" in ln]
+    by_chunk = [ln for ln in exchanges if "_chunk" in ln]
+    by_key = [ln for ln in exchanges if "timestamp" in ln]
+    # the readings: one shuffle by key for the merge, one by (site, chunk) for grid, rolling and runs;
+    # the other (site, chunk) shuffle carries only the chunk list that the grid is generated from
+    assert len(by_key) == 1 and len(by_chunk) == 2
 
 
 def test_site_filter_reaches_the_scan(spark, sf001):

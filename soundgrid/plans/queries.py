@@ -7,16 +7,13 @@ below the session's shared checkpoint folder (``spark.checkpoint.dir``) and retu
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundgrid.config import CleanConfig, EventConfig, ReadingColumns, rolling_column_names
+from soundgrid.config import CleanConfig, EventConfig, ReadingColumns
 from soundgrid.operators import clean as cleaning
 from soundgrid.operators import current as cur
 from soundgrid.operators.events import (
-    EVENT_COLUMNS,
     detect_events,
     detect_events_for_ks,
     event_points,
@@ -35,7 +32,7 @@ from soundgrid.operators.reports import (
 )
 from soundgrid.operators.rolling import add_rolling_stats
 from soundgrid.operators.windows import Bins, multi_width_metrics, window_metrics
-from soundgrid.plans.cleaning import CLEAN_COLUMNS, clean_current, clean_with_rolling_stats
+from soundgrid.plans.cleaning import clean_current, clean_with_rolling_stats
 from soundgrid.plans.storage import read_table, write_table
 from soundgrid.session import job_dir, materialize
 from soundgrid.sources.tables import read_readings, read_site_steps

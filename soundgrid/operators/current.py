@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundgrid.config import ReadingColumns
 from soundgrid.functions.levels import as_level
+from soundgrid.operators.ranges import explode_range
 
 DEFAULT_COLUMNS = ReadingColumns()
 
@@ -51,10 +52,11 @@ def current_readings(raw: DataFrame, cols: ReadingColumns = DEFAULT_COLUMNS) ->
 def duplicate_keys(raw: DataFrame, cols: ReadingColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Every (site, timestamp) delivered more than once, with its row count and number of versions.
 
-    A version is a distinct (LAeq, LAmax, flag) triple, NULL equal to NULL. Rows are shuffled once by
-    key; both aggregates reuse that partitioning.
+    A version is a distinct (LAeq, LAmax, flag) triple, NULL equal to NULL. Copies are first counted
+    per version with a map-side partial step, so even a key re-sent millions of times reaches the
+    shuffle as one row per version and task.
     """
-    rows = keyed_deliveries(raw, cols).repartition(cols.site, cols.time)
+    rows = keyed_deliveries(raw, cols)
     versions = rows.groupBy(cols.site, cols.time, cols.laeq, cols.lamax, cols.flag).agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy(cols.site, cols.time).agg(
         F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
@@ -69,24 +71,41 @@ def dropped_readings(raw: DataFrame, step_seconds: int = 60, cols: ReadingColumn
 
     Reasons, first match wins: ``no_time``, ``no_site``, ``superseded`` (another delivery of the key is
     current; each extra copy of an identical row counts once), ``off_grid`` (not the site's first current
-    time plus a whole number of grid steps).
+    time plus a whole number of grid steps). Rows keep their delivered values.
+
+    Identical copies are counted, not ranked: deliveries collapse into (version, count) rows with a
+    map-side partial step, the current version of each key is a maximum over versions, and superseded
+    copies are re-emitted from the counts in spread-out pieces. No task ever holds all copies of a key.
     """
-    lv1, lv2 = as_level(F.col(cols.laeq)), as_level(F.col(cols.lamax))
+    six = [cols.time, cols.site, cols.laeq, cols.lamax, cols.flag, cols.received]
     keyed = F.col(cols.time).isNotNull() & F.col(cols.site).isNotNull()
-    rank_w = Window.partitionBy(cols.site, cols.time).orderBy(
-        F.col(cols.received).desc(), lv1.desc_nulls_last(), lv2.desc_nulls_last(), F.col(cols.flag).desc_nulls_last()
+    unkeyed = raw.where(~keyed).select(
+        *six, F.when(F.col(cols.time).isNull(), "no_time").otherwise("no_site").alias("reason")
+    )
+    versions = raw.where(keyed).groupBy(*six).agg(F.count(F.lit(1)).alias("_copies"))
+    rank = F.struct(
+        F.col(cols.received),
+        as_level(F.col(cols.laeq)),
+        as_level(F.col(cols.lamax)),
+        F.col(cols.flag),
+        F.col(cols.laeq).alias("_raw_laeq"),
+        F.col(cols.lamax).alias("_raw_lamax"),
     )
-    ranked = raw.withColumn("_rank", F.when(keyed, F.row_number().over(rank_w)))
-    firsts = raw.where(keyed).groupBy(cols.site).agg(F.min(cols.time).alias("_first"))
-    step_us = step_seconds * 1_000_000
-    joined = ranked.join(firsts, on=cols.site, how="left")
-    off_grid = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col(cols.time)) % F.lit(step_us) != 0
-    reason = (
-        F.when(F.col(cols.time).isNull(), "no_time")
-        .when(F.col(cols.site).isNull(), "no_site")
-        .when(F.col("_rank") > 1, "superseded")
-        .when(off_grid, "off_grid")
+    winners = versions.groupBy(cols.site, cols.time).agg(F.max(rank).alias("_win"))
+    joined = versions.join(winners, on=[cols.site, cols.time])
+    won = (
+        F.col(cols.received).eqNullSafe(F.col(f"_win.{cols.received}"))
+        & F.col(cols.flag).eqNullSafe(F.col(f"_win.{cols.flag}"))
+        & F.col(cols.laeq).eqNullSafe(F.col("_win._raw_laeq"))
+        & F.col(cols.lamax).eqNullSafe(F.col("_win._raw_lamax"))
     )
-    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        cols.time, cols.site, cols.laeq, cols.lamax, cols.flag, cols.received, "reason"
+    tagged = joined.withColumn("_won", won).withColumn(
+        "_superseded", F.when(F.col("_won"), F.col("_copies") - 1).otherwise(F.col("_copies"))
     )
+    extra = explode_range(tagged.where(F.col("_superseded") > 0).select(*six, "_superseded"), "_superseded", "_copy")
+    superseded = extra.select(*six, F.lit("superseded").alias("reason"))
+    firsts = winners.groupBy(cols.site).agg(F.min(cols.time).alias("_first"))
+    current = tagged.where("_won").select(*six).join(firsts, on=cols.site)
+    off = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col(cols.time)) % F.lit(step_seconds * 1_000_000) != 0
+    off_grid = current.where(off).select(*six, F.lit("off_grid").alias("reason"))
+    return unkeyed.unionByName(superseded).unionByName(off_grid)

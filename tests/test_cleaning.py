@@ -123,3 +123,19 @@ def test_per_site_step_keeps_one_second_rows(spark):
     out = clean_current(current_readings(df), site_steps=steps).orderBy("timestamp").collect()
     assert [r.timestamp.second for r in out] == [0, 1, 2, 3]
     assert [r.LAeq_dB for r in out] == [50.0, 51.0, None, 53.0]
+
+
+def test_hot_key_copies_are_counted_not_gathered(spark):
+    """One key delivered thousands of times, identical and corrected copies mixed."""
+    late = datetime(2026, 1, 3)
+    rows = [(t("00:00:00"), "H", 50.0, 55.0, "OK", RECEIVED)] * 3000
+    rows += [(t("00:00:00"), "H", 51.0, 56.0, "OK", late)] * 1500
+    rows += [(t("00:01:00"), "H", 52.0, 57.0, "OK", RECEIVED), (t("00:00:30"), "H", 53.0, 58.0, "OK", RECEIVED)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(6)
+    reasons = {}
+    for r in dropped_readings(df).collect():
+        reasons[r.reason] = reasons.get(r.reason, 0) + 1
+    assert reasons == {"superseded": 3000 + 1499, "off_grid": 1}
+    dups = {(r.timestamp.strftime("%H:%M:%S")): (r.n_rows, r.n_versions) for r in duplicate_keys(df).collect()}
+    assert dups == {"00:00:00": (4500, 2)}
+    assert [r.LAeq_dB for r in current_readings(df).orderBy("timestamp").collect()] == [51.0, 53.0, 52.0]

@@ -3,7 +3,8 @@
 Runs are found without ordering a whole site in one task. Rows carry their dense position ``_idx``
 and chunk ``_chunk`` (see ``rolling``). Inside each chunk, a running maximum of unflagged positions
 splits the flagged rows into fragments, which are summarised in the same pass. Fragments that meet at
-a chunk edge belong to one run; they are merged on the small table of fragments, never on the rows.
+a chunk edge belong to one run; only those edge fragments (at most two per chunk) are ordered per site
+to merge them, never the rows.
 """
 
 from __future__ import annotations
@@ -68,20 +69,31 @@ def _fragments(
     in_chunk = Window.partitionBy(*keys, CHUNK)
     so_far = in_chunk.orderBy(cols.time).rowsBetween(Window.unboundedPreceding, 0)
     last_break = F.max(F.when(~F.col(POINT), F.col(INDEX))).over(so_far)
-    start = F.coalesce(last_break + 1, F.min(INDEX).over(in_chunk))
-    return base.withColumn("_frag", start).where(F.col(POINT))
+    marked = base.withColumns(
+        {"_chunk_first": F.min(INDEX).over(in_chunk), "_chunk_last": F.max(INDEX).over(in_chunk)}
+    )
+    return marked.withColumn("_frag", F.coalesce(last_break + 1, F.col("_chunk_first"))).where(F.col(POINT))
 
 
 def _stitch(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number whole runs over the small table of fragments (one row per flagged stretch per chunk).
+    """Give every fragment ``_run``, the position of the first row of the whole run it belongs to.
 
-    A fragment continues the previous one exactly when it starts right after it ends, which happens
-    only across a chunk edge. ``_run`` is the position of the run's first row.
+    A fragment inside its chunk is a whole run. Only fragments touching an edge of their chunk (at
+    most two per chunk) can continue across it; they share one window partition per site, where one
+    continues the previous exactly when it starts right after it ends. Inner fragments stay in their
+    chunk's partition, so no partition grows with a site's history and the table is read once.
     """
-    order = Window.partitionBy(*keys).orderBy("_first_idx")
+    at_edge = (F.col("_first_idx") == F.col("_chunk_first")) | (F.col("_last_idx") == F.col("_chunk_last"))
+    bucketed = fragments.withColumn("_edge", at_edge).withColumn("_bucket", F.when(F.col("_edge"), F.lit(-1)).otherwise(F.col(CHUNK)))
+    order = Window.partitionBy(*keys, "_bucket").orderBy("_first_idx")
     continues = F.coalesce(F.col("_first_idx") == F.lag("_last_idx").over(order) + 1, F.lit(False))
-    numbered = fragments.withColumn("_run_no", F.sum(F.when(continues, 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.withColumn("_run", F.min("_first_idx").over(Window.partitionBy(*keys, "_run_no")))
+    numbered = bucketed.withColumn(
+        "_run_no", F.sum(F.when(continues, 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    run_first = F.min("_first_idx").over(Window.partitionBy(*keys, "_bucket", "_run_no"))
+    return numbered.withColumn("_run", F.when(F.col("_edge"), run_first).otherwise(F.col("_first_idx"))).drop(
+        "_edge", "_bucket", "_run_no"
+    )
 
 
 def number_runs(
@@ -98,9 +110,11 @@ def number_runs(
     """
     keys = [*by, cols.site]
     rows = _fragments(points, keys, step_seconds, cols, chunk_rows)
-    frags = rows.groupBy(*keys, CHUNK, "_frag").agg(F.min(INDEX).alias("_first_idx"), F.max(INDEX).alias("_last_idx"))
+    frags = rows.groupBy(*keys, CHUNK, "_frag", "_chunk_first", "_chunk_last").agg(
+        F.min(INDEX).alias("_first_idx"), F.max(INDEX).alias("_last_idx")
+    )
     runs = _stitch(frags, keys).select(*keys, CHUNK, "_frag", "_run")
-    return rows.join(runs, on=[*keys, CHUNK, "_frag"], how="inner")
+    return rows.join(runs, on=[*keys, CHUNK, "_frag"], how="inner").drop("_chunk_first", "_chunk_last")
 
 
 def run_summaries(
@@ -119,7 +133,7 @@ def run_summaries(
     """
     keys = [*by, cols.site]
     rows = _fragments(points, keys, step_seconds, cols, chunk_rows)
-    frags = rows.groupBy(*keys, CHUNK, "_frag").agg(
+    frags = rows.groupBy(*keys, CHUNK, "_frag", "_chunk_first", "_chunk_last").agg(
         F.min(INDEX).alias("_first_idx"),
         F.max(INDEX).alias("_last_idx"),
         F.min(cols.time).alias("_start"),

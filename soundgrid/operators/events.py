@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundgrid.config import EventConfig, ReadingColumns, rolling_column_names
+from soundgrid.config import EventConfig, ReadingColumns, rolling_column_names, rolling_min_periods
 from soundgrid.functions.timebins import minutes_between
 from soundgrid.operators.rolling import CHUNK, INDEX, ROLLING_CHUNK_ROWS, add_rolling_stats, floor_div, with_position
 
@@ -234,3 +234,58 @@ def detect_events_for_ks(
     points = per_k.withColumn(POINT, event_point_expr(cols.laeq, mean_col, std_col, "k"))
     summaries = run_summaries(points, by=["k"], step_seconds=step_seconds, cols=cols)
     return keep_events(summaries, cfg.min_duration_min, cols, by=["k"])
+
+
+def detect_events_on_levels(
+    clean: DataFrame,
+    cfg: EventConfig = DEFAULT_EVENTS,
+    *,
+    step_seconds: int | None = 60,
+    cols: ReadingColumns = DEFAULT_COLUMNS,
+    chunk_rows: int = ROLLING_CHUNK_ROWS,
+) -> DataFrame:
+    """Events of a clean table, reading only the rows that carry a level.
+
+    Equal to ``detect_events(add_rolling_stats(clean, cfg.window))``: a row without a level adds
+    nothing to a frame's mean, deviation or count and never fires, so frames are taken by grid
+    position (a RANGE of ``window - 1`` positions back) over the rows with a level, and two flagged
+    rows belong to one run exactly when their positions are adjacent. Long empty stretches, such as
+    the gaps between a logger's uploads, then cost nothing.
+    """
+    keys = [cols.site]
+    size = max(int(chunk_rows), cfg.window)
+    halo = cfg.window - 1
+    mean_col, std_col = rolling_column_names(cfg.window)
+    base = with_position(clean, keys, cols.time, step_seconds).where(F.col(cols.laeq).isNotNull())
+    own = floor_div(F.col(INDEX), size)
+    targets = F.when(F.col(INDEX) - own * size >= size - halo, F.array(own, own + 1)).otherwise(F.array(own))
+    spread = base.select(cols.site, cols.time, cols.laeq, INDEX, F.explode(targets).alias(CHUNK), own.alias("_own"))
+    frame = Window.partitionBy(*keys, CHUNK).orderBy(INDEX).rangeBetween(-halo, 0)
+    level = F.col(cols.laeq)
+    enough = F.count(level).over(frame) >= rolling_min_periods(cfg.window)
+    stats = spread.withColumns(
+        {mean_col: F.when(enough, F.avg(level).over(frame)), std_col: F.when(enough, F.stddev_samp(level).over(frame))}
+    ).where(F.col(CHUNK) == F.col("_own"))
+    flagged = stats.where(event_point_expr(cols.laeq, mean_col, std_col, cfg.k_sigma))
+    island = Window.partitionBy(*keys, CHUNK).orderBy(INDEX)
+    frags = (
+        flagged.withColumn("_frag", F.col(INDEX) - F.row_number().over(island))
+        .groupBy(*keys, CHUNK, "_frag")
+        .agg(
+            F.min(INDEX).alias("_first_idx"),
+            F.max(INDEX).alias("_last_idx"),
+            F.min(cols.time).alias("_start"),
+            F.max(cols.time).alias("_end"),
+            F.max(cols.laeq).alias("_peak"),
+            F.sum(cols.laeq).alias("_sum"),
+            F.count(cols.laeq).alias("_n"),
+        )
+        .withColumns({"_chunk_first": F.col(CHUNK) * size, "_chunk_last": F.col(CHUNK) * size + size - 1})
+    )
+    summaries = _stitch(frags, keys).groupBy(*keys, "_run").agg(
+        F.min("_start").alias("start_time"),
+        F.max("_end").alias("end_time"),
+        F.max("_peak").alias("LAeq_peak"),
+        (F.sum("_sum") / F.sum("_n")).alias("LAeq_mean"),
+    )
+    return keep_events(summaries, cfg.min_duration_min, cols)

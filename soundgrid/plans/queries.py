@@ -16,6 +16,7 @@ from soundgrid.operators import current as cur
 from soundgrid.operators.events import (
     detect_events,
     detect_events_for_ks,
+    detect_events_on_levels,
     event_points,
     event_runs,
     number_runs,
@@ -350,10 +351,14 @@ def preprocess_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_events_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detection on the clean table that the upload cleaning job stores."""
+    """Detection on the clean table that the upload cleaning job stores.
+
+    Uploads of one site can lie months apart, so most of that grid is empty; detection reads only the
+    rows that carry a level.
+    """
     preprocess_logger_files(spark, data_dir).collect()
     stored = read_table(spark, job_dir(spark, "uploads", "clean"))
-    return detect_events(add_rolling_stats(stored, 15, step_seconds=60, keep_position=True), step_seconds=60)
+    return detect_events_on_levels(stored, EventConfig(), step_seconds=60)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

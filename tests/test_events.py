@@ -100,3 +100,18 @@ def test_unaligned_positions_count_rows(spark):
     assert sorted(r._idx for r in rolled.collect()) == list(range(19))
     ev = detect_events(rolled, step_seconds=None).collect()
     assert [(r.duration_min, r.LAeq_peak) for r in ev] == [(4, 70.0)]
+
+
+def test_detection_on_levels_only_equals_the_dense_detection(spark):
+    """Long empty stretches and NULL rows: reading only rows with a level finds the same events."""
+    import math
+
+    from soundgrid.operators.events import detect_events_on_levels
+
+    levels = [50 + 8 * math.sin(i / 4.0) + (30 if i % 53 in (30, 31, 32, 33) else 0) for i in range(600)]
+    for i in list(range(100, 160)) + [200, 201, 305, 420]:
+        levels[i] = None
+    df = series(spark, "S", levels)
+    dense = sorted(tuple(r) for r in detect_events(add_rolling_stats(df, 15, chunk_rows=32, keep_position=True)).collect())
+    sparse = sorted(tuple(r) for r in detect_events_on_levels(df, chunk_rows=32).collect())
+    assert dense and sparse == dense

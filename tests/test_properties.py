@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from soundgrid.operators.current import current_readings
-from soundgrid.operators.events import detect_events
+from soundgrid.operators.events import detect_events, detect_events_on_levels
 from soundgrid.operators.rolling import add_rolling_stats
 from soundgrid.plans.cleaning import clean_current
 from tests.readings import SCHEMA
@@ -102,6 +102,11 @@ def test_chain_matches_plain_python(spark, rows):
         (r.site, r.start_time, r.end_time, r.duration_min, r.LAeq_peak, round(r.LAeq_mean, 6))
         for r in detect_events(add_rolling_stats(clean, 15, chunk_rows=16, keep_position=True)).collect()
     )
+    sparse_events = sorted(
+        (r.site, r.start_time, r.end_time, r.duration_min, r.LAeq_peak, round(r.LAeq_mean, 6))
+        for r in detect_events_on_levels(clean, chunk_rows=16).collect()
+    )
     grid_rows, want_events = plain(rows)
     assert clean.count() == grid_rows
     assert got_events == want_events
+    assert sparse_events == want_events

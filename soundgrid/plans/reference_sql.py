@@ -360,3 +360,16 @@ SELECT count(*) AS total_rows, count(*) FILTER (WHERE data_quality = 'OK') AS ok
        count(*) FILTER (WHERE data_quality <> 'OK') AS missing_or_outlier_rows
 FROM clean"""
 UPLOADS_EVENTS_SQL = "WITH" + _PARSED_UPLOADS + "," + _UPLOAD_CURRENT + _EVENTS + "\nSELECT * FROM events"
+SITE_COVERAGE_SQL = "WITH" + _CURRENT + _EVENTS + """,
+stats AS (
+  SELECT site, min(timestamp) AS first_time, max(timestamp) AS last_time, count(*) AS total_rows,
+         count(*) FILTER (WHERE data_quality = 'OK') AS ok_rows
+  FROM clean GROUP BY site
+),
+found AS (SELECT site, count(*) AS n_events, sum(duration_min) AS event_minutes FROM events GROUP BY site)
+SELECT coalesce(m.site, s.site) AS site, m.zone, m.sample_interval_s, s.first_time, s.last_time,
+       coalesce(s.total_rows, 0) AS total_rows, coalesce(s.ok_rows, 0) AS ok_rows,
+       CASE WHEN coalesce(s.total_rows, 0) > 0 THEN s.ok_rows / s.total_rows END AS ok_share,
+       coalesce(f.n_events, 0) AS n_events, coalesce(f.event_minutes, 0) AS event_minutes
+FROM monitoring_sites m FULL OUTER JOIN stats s ON m.site = s.site
+LEFT JOIN found f ON coalesce(m.site, s.site) = f.site"""

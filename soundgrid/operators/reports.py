@@ -95,3 +95,17 @@ def metrics_with_events(metrics: DataFrame, marked: DataFrame, events: DataFrame
         F.coalesce("event_rows", F.lit(0)).cast("long").alias("event_rows"),
         F.coalesce("events_started", F.lit(0)).cast("long").alias("events_started"),
     )
+
+
+def events_by_zone_hour(events: DataFrame, sites: DataFrame) -> DataFrame:
+    """Events and event minutes per registry zone and hour of day of ``start_time``.
+
+    Sites the registry lacks fall under zone NULL. The registry is joined on exact site text without a
+    hint; adaptive execution broadcasts it while it is small.
+    """
+    zoned = events.join(sites.select("site", "zone"), on="site", how="left")
+    return zoned.groupBy("zone", F.hour("start_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.sum("duration_min").cast("long").alias("event_minutes"),
+        F.max("LAeq_peak").alias("max_peak"),
+    )

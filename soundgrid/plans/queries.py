@@ -449,3 +449,11 @@ def site_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stats = materialize(rolled(spark, data_dir, keep_position=True))
     return site_coverage(stats, detect_events(stats, EventConfig(), step_seconds=60), read_sites(spark, data_dir))
+
+
+def events_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected events and event minutes by registry zone and hour of day."""
+    from soundgrid.operators.reports import events_by_zone_hour as by_zone
+    from soundgrid.sources.tables import read_sites
+
+    return by_zone(events(spark, data_dir), read_sites(spark, data_dir))

@@ -373,3 +373,8 @@ SELECT coalesce(m.site, s.site) AS site, m.zone, m.sample_interval_s, s.first_ti
        coalesce(f.n_events, 0) AS n_events, coalesce(f.event_minutes, 0) AS event_minutes
 FROM monitoring_sites m FULL OUTER JOIN stats s ON m.site = s.site
 LEFT JOIN found f ON coalesce(m.site, s.site) = f.site"""
+EVENTS_BY_ZONE_HOUR_SQL = "WITH" + _CURRENT + _EVENTS + """
+SELECT m.zone, CAST(hour(e.start_time) AS INTEGER) AS hour, count(*) AS n_events, sum(e.duration_min) AS event_minutes,
+       max(e.LAeq_peak) AS max_peak
+FROM events e LEFT JOIN monitoring_sites m ON e.site = m.site
+GROUP BY 1, 2"""

@@ -55,3 +55,15 @@ def test_approximate_percentile_stays_within_rank_tolerance(spark):
     values = sorted(r[2] for r in rows)
     n = len(values)
     assert any(v == p95 and abs(i - 0.95 * (n - 1)) <= 0.01 * n + 1 for i, v in enumerate(values))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, day):
+    """Wall-clock times: a session zone with daylight saving changes nothing."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    expected = sorted(tuple(r) for r in window_metrics(day, "7min").collect())
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        again = sorted(tuple(r) for r in window_metrics(day, "7min").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert again == expected

@@ -318,12 +318,12 @@ def event_profile_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_metrics_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly metrics with the event rows and events started in each hour.
 
-    The clean and rolling tables each feed several branches, so each is stored once.
+    The rolling table carries every clean column, so it is built once (one shuffle of the readings),
+    stored once, and feeds the metrics, the detection and the marking.
     """
-    base = materialize(clean(spark, data_dir))
-    stats = materialize(add_rolling_stats(base, 15, step_seconds=60, keep_position=True))
+    stats = materialize(rolled(spark, data_dir, keep_position=True))
     ev = detect_events(stats, EventConfig(), step_seconds=60)
-    return metrics_with_events(window_metrics(base, "1h"), mark_events(stats, ev), ev)
+    return metrics_with_events(window_metrics(stats, "1h"), mark_events(stats, ev), ev)
 
 
 # ---------------------------------------------------------------- uploads, exports and staged jobs

@@ -10,6 +10,7 @@ import functools
 import heapq
 import json
 import re
+import struct
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -29,18 +30,19 @@ LONGEST_KEPT = 100
 
 #: The split of byte-level vocabularies into contractions, letters, digits, other characters and blanks.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: The same in the classes of the faster standard module, which differ for the characters in _differs().
+#: The same in the classes of the faster standard module, which differ for some characters.
 PLAIN_WORDS = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
 
 
 @functools.cache
-def _differs() -> re.Pattern:
-    odd = [chr(i) for i in range(sys.maxunicode + 1) if unicodedata.category(chr(i)) in ("No", "Nl")]
-    return re.compile("[\x1c-\x1f" + "".join(map(re.escape, odd)) + "]")
+def _differing() -> frozenset[str]:
+    """Separators that only the standard module takes as blanks, and numbers other than digits."""
+    odd = (chr(i) for i in range(sys.maxunicode + 1) if unicodedata.category(chr(i)) in ("No", "Nl"))
+    return frozenset(["\x1c", "\x1d", "\x1e", "\x1f", *odd])
 
 
 def split_words(text: str) -> list[str]:
-    return (WORDS if _differs().search(text) else PLAIN_WORDS).findall(text)
+    return (PLAIN_WORDS if _differing().isdisjoint(text) else WORDS).findall(text)
 
 
 def _byte_names() -> list[str]:
@@ -112,7 +114,8 @@ class ByteVocabulary:
         byte = {c: b for b, c in enumerate(_byte_names())}
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary["model"]["vocab"].items() if token not in self.special}
         encoding = tiktoken.Encoding("bytes", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self.ids = _Kept(lambda word: np.array(encoding.encode_ordinary(word), "<u4").tobytes())
+        encode = encoding.encode_ordinary
+        self.ids = _Kept(lambda word: struct.pack(f"<{len(ids := encode(word))}I", *ids))
 
     def _parts(self, text: str) -> list[str]:
         """Text between special strings at even places, special strings at odd ones."""

@@ -1,159 +1,19 @@
-"""Language identification by interpolated Kneser-Ney models of the letters in words.
-
-One model for each language gives every letter of a word its probability after the letters before it. The n-grams of
-all models share sorted arrays of keys, with a column of values for each language. Letters are taken as UTF-8 bytes, so
-an n-gram of up to seven bytes is its own 64-bit key.
-"""
+"""Language identification by Kneser-Ney models of the letters in words, one for each language."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundgrid.llm.arrays import slices, text_bytes, word_hashes
-
-ORDER = 5
-EDGE = 1  # stands for the place before and after a word
-SEED_SHIFT = np.uint64(8)
-
-_IN_WORD = np.zeros(256, np.uint8)
-_IN_WORD[128:] = np.arange(128, 256)
-_IN_WORD[ord("a") : ord("z") + 1] = _IN_WORD[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
-_SPACED = np.where(_IN_WORD > 0, _IN_WORD, ord(" ")).astype(np.uint8)
-
-
-def _different_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Letters of all different words, each word between two edges; where each begins; the word at each place of the
-    text; and the number of words before each row."""
-    spaced = _SPACED[data]
-    hashes, before = word_hashes(spaced, offsets)
-    if not len(hashes):
-        return np.empty(0, np.uint8), np.empty(0, np.int64), np.empty(0, np.int64), before
-    inside = spaced != ord(" ")
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(inside & np.append(True, ~inside[:-1] | edge[1:-1]))
-    ends = np.flatnonzero(inside & np.append(~inside[1:] | edge[1:-1], True)) + 1
-    _, first, of = np.unique(hashes, return_index=True, return_inverse=True)
-    sizes = (ends - starts)[first]
-    begins = np.cumsum(sizes + 2) - sizes - 2
-    letters = np.full(int((sizes + 2).sum()), EDGE, np.uint8)
-    place = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    letters[np.repeat(begins + 1, sizes) + place] = spaced[np.repeat(starts[first], sizes) + place]
-    return letters, begins, of, before
-
-
-def _grams(letters: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For lengths from 1 to ORDER: the key of the n-gram that ends at each letter, and whether it lies in one word."""
-    place = np.arange(len(letters)) - np.repeat(begins, np.diff(begins, append=len(letters)))
-    keys = np.zeros(len(letters), np.uint64)
-    for n in range(1, ORDER + 1):
-        more = np.zeros(len(letters), np.uint64)
-        more[n - 1 :] = letters[: len(letters) - n + 1]
-        keys = keys | more << np.uint64(8 * (n - 1))
-        yield keys, (place >= n - 1) & (place > 0)
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of n-grams by language, summed for each slice of a batch."""
-    for batch in batches:
-        for part in slices(batch, "text"):
-            languages = part["lang"].to_numpy(zero_copy_only=False)
-            for lang in set(languages):
-                rows = part.filter(pa.array(languages == lang))
-                letters, begins, of, _ = _different_words(*text_bytes(rows["text"]))
-                if not len(begins):
-                    continue
-                times = np.repeat(np.bincount(of), np.diff(begins, append=len(letters)))
-                for n, (keys, inside) in enumerate(_grams(letters, begins), 1):
-                    found, at = np.unique(keys[inside], return_inverse=True)
-                    counts = np.bincount(at, times[inside], len(found)).astype(np.int64)
-                    yield pa.record_batch({"lang": pa.array([lang] * len(found), pa.string()), "n": np.full(len(found), n, np.int32), "gram": found.view(np.int64), "count": counts})
-
-
-@dataclass
-class LanguageModels:
-    """Values of all languages by n-gram length: sorted keys, log probabilities, and log weights of shorter n-grams."""
-
-    languages: list[str]
-    keys: list[np.ndarray]
-    probabilities: list[np.ndarray]
-    contexts: list[np.ndarray]
-    weights: list[np.ndarray]
-    letters: int
-    bounds: np.ndarray | None = None
-
-    def word_scores(self, letters: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Log probability of each word by each language."""
-        grams = list(_grams(letters, begins))
-        total = np.full((len(letters), len(self.languages)), -np.log(self.letters))
-        # From short to long: a longer n-gram that is known replaces the value, an unknown one is weighted by its context.
-        for n, (keys, inside) in enumerate(grams):
-            at = np.minimum(np.searchsorted(self.keys[n], keys), len(self.keys[n]) - 1)
-            known = inside & (self.keys[n][at] == keys)
-            other = np.flatnonzero(inside & ~known)
-            context = keys[other] >> SEED_SHIFT
-            seen = np.minimum(np.searchsorted(self.contexts[n], context), len(self.contexts[n]) - 1)
-            hit = self.contexts[n][seen] == context
-            total[other[hit]] += self.weights[n][seen[hit]]
-            total[known] = self.probabilities[n][at[known]]
-        total[begins] = 0
-        return np.add.reduceat(total, begins)
-
-    def text_scores(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text: log probability by each language, number of letters and word ends, number of words."""
-        letters, begins, of, before = _different_words(*text_bytes(column))
-        n, words = len(column), np.diff(before)
-        if not len(of):
-            return np.zeros((n, len(self.languages))), np.zeros(n), words
-        row = np.repeat(np.arange(n), words)
-        scores = self.word_scores(letters, begins)
-        sizes = np.diff(begins, append=len(letters)) - 1
-        return np.stack([np.bincount(row, s[of], n) for s in scores.T], axis=1), np.bincount(row, sizes[of], n), words
-
-
-def _model(counts: pd.DataFrame) -> LanguageModels:
-    """Kneser-Ney estimates: counts for the longest n-grams and those that begin a word, else numbers of different
-    letters before."""
-    languages = sorted(counts["lang"].unique())
-    letters = counts.loc[counts["n"] == 1, "gram"].nunique() + 1
-    keys, probabilities, contexts, weights = [], [], [], []
-    for n in range(1, ORDER + 1):
-        grams = counts[counts["n"] == n]
-        every = np.unique(grams["gram"].to_numpy().view(np.uint64))
-        around = np.unique(every >> SEED_SHIFT)
-        lower = np.full((len(every), len(languages)), -np.log(letters))
-        if n > 1:
-            # The same n-gram without its first letter; it is known, as all shorter n-grams are counted as well.
-            lower = probabilities[-1][np.searchsorted(keys[-1], every & np.uint64((1 << 8 * (n - 1)) - 1))]
-        p, w = lower.copy(), np.zeros((len(around), len(languages)))
-        for i, lang in enumerate(languages):
-            own = grams[grams["lang"] == lang]
-            g, c = own["gram"].to_numpy().view(np.uint64), own["count"].to_numpy(float)
-            if n < ORDER:
-                longer = counts[(counts["n"] == n + 1) & (counts["lang"] == lang)]["gram"].to_numpy().view(np.uint64)
-                tails, before = np.unique(longer & np.uint64((1 << 8 * n) - 1), return_counts=True)
-                at = np.minimum(np.searchsorted(tails, g), max(0, len(tails) - 1))
-                c = np.where(tails[at] == g, before[at], c) if len(tails) else c
-            discount = max(0.1, (c == 1).sum() / max(1, (c == 1).sum() + 2 * (c == 2).sum()))
-            context = np.searchsorted(around, g >> SEED_SHIFT)
-            sums, kinds = np.bincount(context, c, len(around)), np.bincount(context, minlength=len(around))
-            share = np.where(sums > 0, np.minimum(discount, 0.95) * kinds / np.maximum(sums, 1), 1.0)
-            w[:, i] = np.log(share)
-            p[:, i] = lower[:, i] + w[np.searchsorted(around, every >> SEED_SHIFT), i]
-            at = np.searchsorted(every, g)
-            p[at, i] = np.log((c - min(discount, 0.95)) / sums[context] + np.exp(p[at, i]))
-        keys.append(every), probabilities.append(p), contexts.append(around), weights.append(w)
-    return LanguageModels(languages, keys, probabilities, contexts, weights, letters)
+from soundgrid.llm.arrays import slices
+from soundgrid.llm.letters import LetterModels, counted_letters, letter_models
 
 
-def train_language_models(documents: DataFrame, per_language: int = 4000) -> LanguageModels | None:
+def train_language_models(documents: DataFrame, per_language: int = 4000) -> LetterModels | None:
     """Learn from the rows of ``documents`` (doc_id, text, lang) that have text and language.
 
     About ``per_language`` texts of each language are used, picked by a hash of doc_id: a fifth to set the bound of
@@ -167,11 +27,11 @@ def train_language_models(documents: DataFrame, per_language: int = 4000) -> Lan
     dealt = labelled.withColumn("deal", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) / share[F.col("lang")])
     many = {lang for lang, n in sizes.items() if n >= 50}
     held = F.col("lang").isin(*many) & (F.col("deal") >= 0.8) if many else F.lit(False)
-    counts = dealt.where((F.col("deal") < 1) & ~held).select("text", "lang").mapInArrow(_counted, "lang string, n int, gram long, count long")
-    counts = counts.groupBy("lang", "n", "gram").agg(F.sum("count").alias("count")).toPandas()
+    counts = dealt.where((F.col("deal") < 1) & ~held).select("text", "lang").mapInArrow(counted_letters, "lang string, n int, gram long, count long")
+    counts = counts.groupBy("lang", "n", "gram").agg(F.sum("count").alias("count")).toArrow().to_pandas()
     if counts.empty:
         return None
-    model = _model(counts)
+    model = letter_models(counts)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +45,7 @@ def train_language_models(documents: DataFrame, per_language: int = 4000) -> Lan
     return model
 
 
-def identify_language(documents: DataFrame, model: LanguageModels | None, strict: float = 12.0) -> DataFrame:
+def identify_language(documents: DataFrame, model: LetterModels | None, strict: float = 12.0) -> DataFrame:
     """The language of every text of ``documents`` (doc_id, text): doc_id, lang_pred, score, accepted.
 
     The language is the one with the lowest cross-entropy a letter; score is its share of the likelihoods of an average

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundgrid.llm.byte_pairs import count_tokens
+from soundgrid.llm.decontamination import find_leaks
 from soundgrid.llm.language import identify_language, train_language_models
+from soundgrid.llm.licenses import scan_licenses
 from soundgrid.llm.packing import pack_documents
+from soundgrid.llm.scoring import learn_corpus, score_texts
 from soundgrid.llm.vector_search import nearest_by_inner_product
 
 
@@ -47,6 +50,23 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_documents(spark, data_dir), vocabulary_file())
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, and with how many errors."""
+    return find_leaks(read_documents(spark, data_dir), spark.read.parquet(posixpath.join(data_dir, "benchmark.parquet")))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document by a model learnt from six of seven folds; held_out marks the seventh."""
+    documents = read_documents(spark, data_dir)
+    scores = score_texts(documents, learn_corpus(documents.where(fold(7) != 2)))
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return scan_licenses(read_documents(spark, data_dir))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors by inner product of every vector whose id is divisible by 20."""
     vectors = spark.read.parquet(posixpath.join(data_dir, "embeddings.parquet"))

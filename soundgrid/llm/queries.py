@@ -16,7 +16,9 @@ from soundgrid.llm.decontamination import find_leaks
 from soundgrid.llm.language import identify_language, train_language_models
 from soundgrid.llm.licenses import scan_licenses
 from soundgrid.llm.packing import pack_documents
+from soundgrid.llm.repeats import without_repeats
 from soundgrid.llm.scoring import learn_corpus, score_texts
+from soundgrid.llm.similar import similar_groups
 from soundgrid.llm.vector_search import nearest_by_inner_product
 
 
@@ -50,6 +52,17 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_documents(spark, data_dir), vocabulary_file())
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine of ten three-word n-grams."""
+    return similar_groups(read_documents(spark, data_dir), words=3, percent=90)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more from before, and a digest of what is left."""
+    left = without_repeats(read_documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, and with how many errors."""
     return find_leaks(read_documents(spark, data_dir), spark.read.parquet(posixpath.join(data_dir, "benchmark.parquet")))

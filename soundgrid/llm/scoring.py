@@ -7,23 +7,19 @@ would have goes to single words. A word never seen counts as one unknown word, w
 
 from __future__ import annotations
 
-import functools
 import posixpath
-import tempfile
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundgrid.llm.arrays import slices, text_bytes, word_hashes
 from soundgrid.llm.letters import modified_discounts
-from soundgrid.session import job_dir
+from soundgrid.llm.stored_numbers import SortedFiles, by_shard, mapped, new_folder, shard_starts, sorted_files, store
 
 COUNTED_BYTES, SCORED_BYTES = 16 << 20, 4 << 20
 BEGIN, END = np.uint64(0), np.uint64(1 << 32)
@@ -46,75 +42,6 @@ def _pairs(tokens: np.ndarray, last: np.ndarray) -> np.ndarray:
     return tokens >> HALF << HALF | last >> HALF
 
 
-def _uri(folder: str) -> str:
-    return folder if ":" in folder else f"file://{folder}"
-
-
-def _store(folder: str, *columns: np.ndarray) -> str:
-    """Write columns of 64-bit numbers to a file of its own and return where it is."""
-    path = posixpath.join(folder, uuid.uuid4().hex)
-    system, at = fs.FileSystem.from_uri(path)
-    system.create_dir(posixpath.dirname(at))
-    with system.open_output_stream(at) as out:
-        for column in columns:
-            out.write(np.ascontiguousarray(column).tobytes())
-    return path
-
-
-@functools.lru_cache(maxsize=4096)
-def _mapped(path: str, columns: int) -> np.ndarray:
-    """The columns of a stored file; one on remote storage is first copied, once for each worker."""
-    system, at = fs.FileSystem.from_uri(path)
-    if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(at, np.uint64, "r").reshape(columns, -1)
-    with tempfile.TemporaryFile() as copy, system.open_input_stream(at) as data:
-        while block := data.read(1 << 20):
-            copy.write(block)
-        copy.flush()
-        return np.memmap(copy, np.uint64, "r").reshape(columns, -1)
-
-
-@dataclass
-class SortedFiles:
-    """Files that together hold sorted keys with their values; ``firsts`` has the first key of each."""
-
-    firsts: np.ndarray
-    paths: list[str]
-    columns: int
-
-    @classmethod
-    def of(cls, rows: list, columns: int) -> SortedFiles:
-        rows = sorted((np.uint64(first % (1 << 64)), path) for first, path in rows)
-        return cls(np.array([first for first, _ in rows], np.uint64), [path for _, path in rows], columns)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The values of sorted keys, a row for each column; 0 for keys that are not there."""
-        found = np.zeros((self.columns - 1, len(keys)), np.int64)
-        edges = [*np.searchsorted(keys, self.firsts), len(keys)]
-        for path, a, b in zip(self.paths, edges, edges[1:], strict=False):
-            if a < b:
-                known, *values = _mapped(path, self.columns)
-                at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
-                hit = known[at] == keys[a:b]
-                for row, value in zip(found, values, strict=True):
-                    row[a:b][hit] = value[at[hit]]
-        return found
-
-
-def _sorted_files(table: DataFrame, folder: str) -> SortedFiles:
-    """Store a table of whole numbers, sorted by its first column as unsigned numbers."""
-    key, n = table.columns[0], len(table.columns)
-
-    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if full := [batch for batch in batches if batch.num_rows]:
-            columns = [np.asarray(c).astype(np.int64) for c in pa.Table.from_batches(full).drop_columns("order").columns]
-            yield pa.record_batch({"first": columns[0][:1], "path": pa.array([_store(folder, *columns)])})
-
-    order = table.withColumn("order", F.col(key).bitwiseXOR(F.lit(-(1 << 63))))
-    files = order.repartitionByRange("order").sortWithinPartitions("order").mapInArrow(stored, "first long, path string").collect()
-    return SortedFiles.of(files, n)
-
-
 @dataclass
 class CorpusModel:
     """Counts of a corpus. ``words``: how often. ``kinds``: after how many different words. ``pairs``: how often, from two
@@ -158,10 +85,9 @@ def learn_corpus(documents: DataFrame) -> CorpusModel:
     Words are split at blanks, with a-z for A-Z.
     """
     spark = documents.sparkSession
-    folder = _uri(job_dir(spark, "corpus-model", uuid.uuid4().hex))
+    folder = new_folder(spark, "corpus-model")
     texts = documents.select("text")
-    shards = 1 << (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    starts = np.arange(shards, dtype=np.uint64) << np.uint64(64 - shards.bit_length() + 1)
+    starts = shard_starts(spark)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,8 +100,7 @@ def learn_corpus(documents: DataFrame) -> CorpusModel:
             for part in slices(batch, "text", COUNTED_BYTES):
                 tokens, last, _ = _tokens(part["text"])
                 pairs, n = np.unique(_pairs(tokens, last), return_counts=True)
-                edges = [*np.searchsorted(pairs, starts), len(pairs)]
-                full = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if a < b]
+                full = by_shard(pairs, starts)
                 yield pa.record_batch({
                     "shard": pa.array([i for i, _, _ in full], pa.int32()), "pairs": pa.array([pairs[a:b].tobytes() for _, a, b in full], pa.binary()),
                     "n": pa.array([n[a:b].astype(np.uint32).tobytes() for _, a, b in full], pa.binary()),
@@ -190,9 +115,9 @@ def learn_corpus(documents: DataFrame) -> CorpusModel:
         keys, n = keys[first], np.add.reduceat(n, first)
         words, kinds = np.unique(keys >> HALF, return_counts=True)
         often = n > 1
-        row = {"kinds_first": int(words[0]), "kinds": _store(folder, words, kinds), "pairs_first": 0, "pairs": "", "different": len(keys)}
+        row = {"kinds_first": int(words[0]), "kinds": store(folder, words, kinds), "pairs_first": 0, "pairs": "", "different": len(keys)}
         if often.any():
-            row |= {"pairs_first": int(keys[often][:1].view(np.int64)[0]), "pairs": _store(folder, keys[often], n[often])}
+            row |= {"pairs_first": int(keys[often][:1].view(np.int64)[0]), "pairs": store(folder, keys[often], n[often])}
         row |= {f"pairs_{i}": int((n == i).sum()) for i in (1, 2, 3, 4)} | {f"kinds_{i}": int((kinds == i).sum()) for i in (1, 2, 3, 4)} | {"kinds_more": int((kinds > 2).sum())}
         return pd.DataFrame([row])
 
@@ -209,18 +134,18 @@ def learn_corpus(documents: DataFrame) -> CorpusModel:
     def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch["path"].to_pylist():
-                pairs, n = _mapped(path, 2)
+                pairs, n = mapped(path, 2)
                 n = n.astype(np.int64)
                 last, of = np.unique(pairs & np.uint64((1 << 32) - 1), return_inverse=True)
                 yield pa.record_batch({"last": last.view(np.int64)} | {k: np.bincount(of, v).astype(np.int64) for k, v in (("total", n), ("twos", n == 2), ("more", n > 2))})
 
-    listed = spark.createDataFrame([(x,) for x in paths], "path string").repartition(max(1, min(len(paths), shards // 4)))
+    listed = spark.createDataFrame([(x,) for x in paths], "path string").repartition(max(1, min(len(paths), len(starts) // 4)))
     contexts = listed.mapInArrow(by_context, "last long, total long, twos long, more long").groupBy("last").agg(*(F.sum(c).alias(c) for c in ("total", "twos", "more")))
     kind_discounts = modified_discounts([sums[f"kinds_{i}"] for i in (1, 2, 3, 4)])
     return CorpusModel(
-        tokens=total[0], different=total[1], texts=texts.count(), words=_sorted_files(words, folder),
+        tokens=total[0], different=total[1], texts=texts.count(), words=sorted_files(words, folder),
         kinds=SortedFiles.of(list(zip(shard["kinds_first"], shard["kinds"], strict=True)), 2),
-        pairs=SortedFiles.of([x for x in zip(shard["pairs_first"], shard["pairs"], strict=True) if x[1]], 2), contexts=_sorted_files(contexts, folder),
+        pairs=SortedFiles.of([x for x in zip(shard["pairs_first"], shard["pairs"], strict=True) if x[1]], 2), contexts=sorted_files(contexts, folder),
         different_pairs=sums["different"], pair_discounts=modified_discounts([sums[f"pairs_{i}"] for i in (1, 2, 3, 4)]), kind_discounts=kind_discounts,
         unknown=float(kind_discounts[1:] @ [sums["kinds_1"], sums["kinds_2"], sums["kinds_more"]]) / sums["different"] if sums["different"] else 1.0,
     )

@@ -9,9 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soundgrid.llm.decontamination import find_leaks
 from soundgrid.llm.language import identify_language, train_language_models
 from soundgrid.llm.packing import pack_documents
 from soundgrid.llm.queries import fold, read_documents, vocabulary_file
+from soundgrid.llm.repeats import without_repeats
+from soundgrid.llm.similar import similar_groups
 from soundgrid.session import job_dir
 
 
@@ -21,6 +24,30 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.join(found.where("accepted").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares four of five five-word n-grams."""
+    groups = similar_groups(docs, words=5, percent=80)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def passages_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 100 bytes or more that occur earlier; a document of which nothing is left goes."""
+    left = without_repeats(docs).where(F.size("spans") > 0)
+    # A cut may fall within a character, whose other bytes then go as well.
+    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(F.col("rest"))
+    cut = docs.join(left.select("doc_id", rest.alias("rest")), "doc_id", "left").where("rest is null or rest != ''").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark."""
+    leaks = find_leaks(docs, spark.read.parquet(posixpath.join(sf_dir, "benchmark.parquet")))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all remaining texts in training sequences."""
     return pack_documents(docs, vocabulary_file())
@@ -28,6 +55,9 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("language ID", known_language),
+    ("n-gram Jaccard join", one_of_each),
+    ("suffix-array dedup", passages_once),
+    ("benchmark decontamination", without_benchmark),
     ("best-fit packing", packed),
 ]
 

@@ -148,7 +148,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """
     texts = documents.where(F.octet_length("text") >= length).select(F.col("doc_id").cast("long"), "text")
     spark = documents.sparkSession
-    again, shards = spark.sparkContext.broadcast(_again(texts.select("text"), length)), len(shard_starts(spark))
+    again, shards = spark.sparkContext.broadcast(_again(texts.select("text"), length)), 4 * len(shard_starts(spark))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,28 +165,37 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
                 })
 
     def repeats(table: pa.Table) -> pa.Table:
-        """Sort the strings of a share and keep those that have an equal one before them."""
+        """The stretches of a share that stand in it before. Equal strings are sorted as one, by their first place."""
+        coded = table["string"].combine_chunks().dictionary_encode()
+        strings, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         docs, at = table["doc_id"].to_numpy(), table["start"].to_numpy()
-        strings = table["string"].combine_chunks()
-        text = np.frombuffer(b"".join(strings.to_pylist()), np.uint8)
-        ends = np.cumsum(strings.binary_length().to_numpy() if hasattr(strings, "binary_length") else [len(x) for x in strings.to_pylist()])
-        begins = np.append(0, ends[:-1])
+        by = np.lexsort((at, docs, code))
+        code, docs, at = code[by], docs[by], at[by]
+        first = np.searchsorted(code, np.arange(len(strings)))
+        sizes = np.array([len(x) for x in strings])
+        copy = (docs != docs[first][code]) | (at != at[first][code])
+        found = [(docs[copy], at[copy], at[copy] + sizes[code[copy]])]
+
+        text, ends = np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes)
+        begins = ends - sizes
         order = suffix_order(text, begins, ends - length + 1, length)
         of = np.searchsorted(ends, order, "right")
         inside = order + length <= ends[of]
         order, of = order[inside], of[inside]
         same = same_as_next(text, order, length)
-        group = np.append(0, np.cumsum(~same[:-1])) if len(same) else np.empty(0, np.int64)
-        doc, start = docs[of], at[of] + order - begins[of]
+        shared = np.flatnonzero(same | np.append(False, same[:-1]))
+        group, order, of = np.append(0, np.cumsum(~same[:-1]))[shared], order[shared], of[shared]
+        doc, start = docs[first][of], at[first][of] + order - begins[of]
         by = np.lexsort((start, doc, group))
         group, doc, start = group[by], doc[by], start[by]
-        first = np.searchsorted(group, group)
-        later = (doc != doc[first]) | (start != start[first])
+        earliest = np.searchsorted(group, group)
+        later = (doc != doc[earliest]) | (start != start[earliest])
         by = np.lexsort((start[later], doc[later]))
         doc, start = doc[later][by], start[later][by]
         new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + length))[: len(doc)]
         last = np.append(new[1:], True)[: len(doc)]
-        return pa.table({"doc_id": doc[new], "start": start[new], "end": start[last] + length})
+        found.append((doc[new], start[new], start[last] + length))
+        return pa.table(dict(zip(("doc_id", "start", "end"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     dealt = texts.mapInArrow(strings, "shard int, doc_id long, start long, string binary")
     return dealt.groupBy("shard").applyInArrow(repeats, "doc_id long, start long, end long")

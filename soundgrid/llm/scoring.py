@@ -21,7 +21,7 @@ from soundgrid.llm.arrays import slices, text_bytes, word_hashes
 from soundgrid.llm.letters import modified_discounts
 from soundgrid.llm.stored_numbers import SortedFiles, by_shard, mapped, new_folder, shard_starts, sorted_files, store
 
-COUNTED_BYTES, SCORED_BYTES = 16 << 20, 4 << 20
+COUNTED_BYTES = 16 << 20
 BEGIN, END = np.uint64(0), np.uint64(1 << 32)
 HALF = np.uint64(32)
 
@@ -92,14 +92,13 @@ def learn_corpus(documents: DataFrame) -> CorpusModel:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", COUNTED_BYTES):
-                words, n = np.unique(_tokens(part["text"])[0], return_counts=True)
+                words, n = np.unique(np.concatenate([_tokens(some["text"])[0] for some in slices(part, "text")]), return_counts=True)
                 yield pa.record_batch({"word": words.view(np.int64), "n": n})
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", COUNTED_BYTES):
-                tokens, last, _ = _tokens(part["text"])
-                pairs, n = np.unique(_pairs(tokens, last), return_counts=True)
+                pairs, n = np.unique(np.concatenate([_pairs(*_tokens(some["text"])[:2]) for some in slices(part, "text")]), return_counts=True)
                 full = by_shard(pairs, starts)
                 yield pa.record_batch({
                     "shard": pa.array([i for i, _, _ in full], pa.int32()), "pairs": pa.array([pairs[a:b].tobytes() for _, a, b in full], pa.binary()),
@@ -162,7 +161,7 @@ def score_texts(documents: DataFrame, model: CorpusModel) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         for batch in batches:
-            for part in slices(batch, "text", SCORED_BYTES):
+            for part in slices(batch, "text"):
                 tokens, last, row = _tokens(part["text"])
                 scores, counts = model.log10(tokens, last)
                 base = np.log10((counts + 1) / (model.tokens + model.different + 1))

@@ -54,7 +54,7 @@ def _frequent(texts: DataFrame, words: int) -> SortedFiles:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", COUNTED_BYTES):
-                keys = np.sort(shingles(part["text"], words)[0])
+                keys = np.sort(np.concatenate([shingles(some["text"], words)[0] for some in slices(part, "text")]))
                 short = keys.view(np.uint8).reshape(-1, 8)[:, 8 - KEY_BYTES :]
                 full = by_shard(keys, starts)
                 yield pa.record_batch({"shard": pa.array([i for i, _, _ in full], pa.int32()), "keys": pa.array([short[a:b].tobytes() for _, a, b in full], pa.binary())})

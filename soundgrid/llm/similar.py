@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundgrid.llm.arrays import mixed, slices, text_bytes, word_hashes
@@ -22,6 +22,7 @@ from soundgrid.session import materialize
 COUNTED_BYTES = 16 << 20
 FREQUENT = 8
 SPREAD = 16
+NEAR = 16
 KEY_BYTES = 5  # of a hash, for counting; n-grams that share them count as one, which only changes the order
 
 
@@ -104,20 +105,40 @@ def _signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(signed, "doc_id long, size long, sum long, mix long, first array<long>, spread array<int>")
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different sets that may be similar enough, each once."""
-    rows = sets.select("doc_id", "size", "spread", F.posexplode("first").alias("place", "gram"))
-    a, b = (rows.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "size", "spread", "place"))) for side in "ab")
-    sizes = F.col("size_a") + F.col("size_b")
-    shared = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    likely = (
-        (F.struct("size_a", "doc_id_a") < F.struct("size_b", "doc_id_b"))
-        & (100 * F.col("size_a") >= percent * F.col("size_b"))
+def _likely(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets with a common n-gram may be similar enough, by their sizes, its places, and their spread."""
+    sizes = a["size"] + b["size"]
+    shared = F.least(a["size"] - a["place"], b["size"] - b["place"])
+    apart = F.aggregate(F.zip_with(a["spread"], b["spread"], lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    return (
+        (100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
         & ((100 + percent) * shared >= percent * sizes)
         & ((100 + percent) * (sizes - apart) >= 2 * percent * sizes)
     )
-    return a.join(b, (a["gram"] == b["gram"]) & likely).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    """Each pair once, the smaller id first."""
+    ids = F.col("a.doc_id"), F.col("b.doc_id")
+    return found.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
+
+
+def _near(rows: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs among the sets with one n-gram that are next to each other by size."""
+    order = Window.partitionBy("gram").orderBy("set.size", "set.doc_id")
+    after = F.array(*(F.lead("set", k).over(order) for k in range(1, NEAR + 1)))
+    several = rows.select(F.col("set").alias("a"), after.alias("after")).where(F.col("after")[0].isNotNull())
+    likely = F.filter("after", lambda b: b.isNotNull() & _likely(F.col("a"), b, percent))
+    return _pairs(several.select("a", F.explode(likely).alias("b")))
+
+
+def _far(rows: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All likely pairs of sets with a common n-gram that are not in one component yet."""
+    found = rows.join(components, F.col("set.doc_id") == F.col("id"), "left").select("gram", "set", F.coalesce("component", "set.doc_id").alias("component"))
+    open_ = found.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    found = found.join(open_, "gram", "left_semi")
+    a, b = found.toDF("gram", "a", "in_a"), found.toDF("gram", "b", "in_b")
+    return _pairs(a.join(b, (a["gram"] == b["gram"]) & (F.col("in_a") < F.col("in_b")) & _likely(F.col("a"), F.col("b"), percent)))
 
 
 def _links(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -164,7 +185,11 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     # Texts with equal sets are one for all further steps: the one with the smallest id stands for them.
     equal = signed.where("size > 0").groupBy("sum", "mix", "size").agg(F.min("doc_id").alias("same"))
     sets = signed.join(equal.select(F.col("same").alias("doc_id")).distinct(), "doc_id", "left_semi").where("size > 0")
-    pairs = materialize(_candidates(sets, percent))
-    components = connected(_links(texts, pairs, words, percent))
+    rows = sets.select("doc_id", "size", "spread", F.posexplode("first").alias("place", "gram")).select("gram", F.struct("doc_id", "size", "spread", "place").alias("set"))
+    # Pairs next to each other connect most of a group of copies, so that few are left to be compared in full.
+    near = materialize(_near(rows, percent))
+    links = materialize(_links(texts, near, words, percent))
+    far = materialize(_far(rows, connected(links), percent).join(near, ["a", "b"], "left_anti"))
+    components = connected(links.union(_links(texts, far, words, percent)))
     group = signed.join(equal, ["sum", "mix", "size"], "left").join(components, F.col("same") == F.col("id"), "left")
     return group.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "same", "doc_id").alias("component_id"))

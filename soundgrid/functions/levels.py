@@ -20,10 +20,12 @@ def flag_says_missing(flag: Column) -> Column:
 
 
 def outside(level: Column, low: float, high: float) -> Column:
-    """True when a non-NULL level lies outside the inclusive range ``[low, high]``; never NULL."""
+    """True when a level lies outside the inclusive range ``[low, high]``; never NULL, and false for NULL and NaN."""
+    level = as_level(level)
     return F.coalesce((level < F.lit(low)) | (level > F.lit(high)), F.lit(False))
 
 
 def clamp(level: Column, low: float, high: float) -> Column:
-    """Clamp into ``[low, high]``, keeping NULL as NULL (``least``/``greatest`` would turn NULL into a bound)."""
+    """Clamp into ``[low, high]``, keeping missing levels NULL (``least``/``greatest`` would turn NULL into a bound)."""
+    level = as_level(level)
     return F.when(level < F.lit(low), F.lit(low)).when(level > F.lit(high), F.lit(high)).otherwise(level)

@@ -1,7 +1,7 @@
 """Time arithmetic on wall-clock ``TIMESTAMP_NTZ`` values.
 
-Everything goes through microseconds since 1970-01-01 00:00:00 with ``timestampdiff``/``timestampadd``,
-which ignore time zones and daylight saving. ``date_trunc`` is avoided: it converts through the session zone.
+Everything goes through microseconds since 1970-01-01 00:00:00, put together from the date and the time of day.
+``timestampdiff`` and ``date_trunc`` are avoided: they convert through the session zone and its daylight saving.
 """
 
 from __future__ import annotations
@@ -20,7 +20,15 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a wall-clock time."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
+    seconds = (F.extract(F.lit("SECOND"), ts) * MICROS_PER_SECOND).cast("long")
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    minutes = (F.hour(ts) * 60 + F.minute(ts)).cast("long")
+    return day * MICROS_PER_DAY + minutes * MICROS_PER_MINUTE + seconds
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one wall-clock time to another."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -30,7 +38,7 @@ def from_epoch_micros(micros: Column) -> Column:
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Elapsed minutes from ``start`` to ``end`` as a fractional double."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(float(MICROS_PER_MINUTE))
+    return micros_between(start, end) / F.lit(float(MICROS_PER_MINUTE))
 
 
 def floor_div(a: Column, b: Column | int) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from soundgrid.config import ReadingColumns
 from soundgrid.functions.levels import as_level
+from soundgrid.functions.timebins import micros_between
 from soundgrid.operators.ranges import explode_range
 
 DEFAULT_COLUMNS = ReadingColumns()
@@ -106,6 +107,6 @@ def dropped_readings(raw: DataFrame, step_seconds: int = 60, cols: ReadingColumn
     superseded = extra.select(*six, F.lit("superseded").alias("reason"))
     firsts = winners.groupBy(cols.site).agg(F.min(cols.time).alias("_first"))
     current = tagged.where("_won").select(*six).join(firsts, on=cols.site)
-    off = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col(cols.time)) % F.lit(step_seconds * 1_000_000) != 0
+    off = micros_between(F.col("_first"), F.col(cols.time)) % F.lit(step_seconds * 1_000_000) != 0
     off_grid = current.where(off).select(*six, F.lit("off_grid").alias("reason"))
     return unkeyed.unionByName(superseded).unionByName(off_grid)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundgrid.config import ReadingColumns
-from soundgrid.functions.timebins import MICROS_PER_SECOND
+from soundgrid.functions.timebins import MICROS_PER_SECOND, micros_between
 from soundgrid.operators.ranges import explode_range
 
 DEFAULT_COLUMNS = ReadingColumns()
@@ -45,7 +45,7 @@ def site_time_bounds(
         F.min(cols.time).alias("first_time"), F.max(cols.time).alias("last_time")
     )
     bounds = _step_micros(step_seconds, site_steps, bounds, cols)
-    span = F.timestamp_diff("MICROSECOND", F.col("first_time"), F.col("last_time"))
+    span = micros_between(F.col("first_time"), F.col("last_time"))
     return bounds.withColumn("grid_rows", (F.floor(span / F.col("_step_us")) + 1).cast("long"))
 
 

@@ -17,6 +17,7 @@ from soundgrid.functions.timebins import (
     MICROS_PER_DAY,
     MICROS_PER_MINUTE,
     fixed_bin_start,
+    micros_between,
     midnight,
     month_start,
     week_ending_sunday,
@@ -71,7 +72,7 @@ class Bins:
         if self.kind == "month":
             return F.months_between(last, first).cast("long") + 1
         width = {"day": MICROS_PER_DAY, "week": 7 * MICROS_PER_DAY}.get(self.kind, self.minutes * MICROS_PER_MINUTE)
-        return F.floor(F.timestamp_diff("MICROSECOND", first, last) / width).cast("long") + 1
+        return F.floor(micros_between(first, last) / width).cast("long") + 1
 
     def nth(self, first: Column, k: Column) -> Column:
         """Label of the ``k``-th bin after the one labelled ``first``."""

@@ -65,6 +65,8 @@ def clean_with_rolling_stats(
     if window < 3:
         raise ValueError("the rolling window must hold at least 3 rows")
     size = max(int(chunk_rows), window)
+    # A fixed count: adaptive execution would merge partitions by their few readings, before the slots exist.
+    parts = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     step_us = cfg.step_seconds * MICROS_PER_SECOND
     halo = window - 1
     mean_col, std_col = rolling_column_names(window)
@@ -81,7 +83,7 @@ def clean_with_rolling_stats(
         "_first_idx",
         "_last_idx",
         F.explode(F.sequence(floor_div(F.col("_first_idx"), size), floor_div(F.col("_last_idx"), size))).alias(CHUNK),
-    ).repartition(cols.site, CHUNK)
+    ).repartition(parts, cols.site, CHUNK)
     lo = F.greatest(F.col(CHUNK) * size - halo, F.col("_first_idx"))
     hi = F.least(F.col(CHUNK) * size + size - 1, F.col("_last_idx"))
     slots = chunks.select(cols.site, CHUNK, "first_time", "_first_idx", F.explode(F.sequence(lo, hi)).alias(INDEX))
@@ -104,7 +106,7 @@ def clean_with_rolling_stats(
         idx.alias(INDEX),
         F.lit(False).alias("_slot"),
         F.struct(cols.laeq, cols.lamax, cols.flag, cols.received).alias("_reading"),
-    ).repartition(cols.site, CHUNK)
+    ).repartition(parts, cols.site, CHUNK)
 
     merged = (
         grid.unionByName(readings)

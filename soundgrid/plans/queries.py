@@ -35,7 +35,7 @@ from soundgrid.operators.rolling import add_rolling_stats
 from soundgrid.operators.windows import Bins, multi_width_metrics, window_metrics
 from soundgrid.plans.cleaning import clean_current, clean_with_rolling_stats
 from soundgrid.plans.storage import read_table, write_table
-from soundgrid.session import job_dir, materialize
+from soundgrid.session import materialize, table_dir
 from soundgrid.sources.tables import read_readings, read_site_steps
 
 COLS = ReadingColumns()
@@ -67,8 +67,8 @@ def events(spark: SparkSession, data_dir: str, cfg: EventConfig = EventConfig())
     return detect_events(rolled(spark, data_dir, cfg.window, keep_position=True), cfg, step_seconds=60)
 
 
-def _store(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
-    return read_table(spark, write_table(df, job_dir(spark, *parts)))
+def _store(spark: SparkSession, data_dir: str, df: DataFrame, *parts: str) -> DataFrame:
+    return read_table(spark, write_table(df, table_dir(spark, data_dir, *parts)))
 
 
 # ---------------------------------------------------------------- ingest and validation
@@ -82,7 +82,7 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from soundgrid.plans.jobs import merge_into_current
 
-    return merge_into_current(spark, read_readings(spark, data_dir), job_dir(spark, "upsert_readings"))
+    return merge_into_current(spark, read_readings(spark, data_dir), table_dir(spark, data_dir, "upsert_readings"))
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine: delivered rows that do not reach the clean table, with the reason; stored next to it."""
     dropped = cur.dropped_readings(read_readings(spark, data_dir), 60)
-    return _store(spark, dropped, "cleaning", "dropped_readings")
+    return _store(spark, data_dir, dropped, "cleaning", "dropped_readings")
 
 
 # ---------------------------------------------------------------- cleaning
@@ -132,7 +132,7 @@ def regular_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job: writes the clean table and returns it."""
-    return _store(spark, clean(spark, data_dir), "cleaning", "clean")
+    return _store(spark, data_dir, clean(spark, data_dir), "cleaning", "clean")
 
 
 def clean_readings_clip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def quality_summary_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 15-row mean and standard deviation per site; writes the rolling table."""
-    return _store(spark, rolled(spark, data_dir, 15), "metrics", "rolling")
+    return _store(spark, data_dir, rolled(spark, data_dir, 15), "metrics", "rolling")
 
 
 def rolling_stats_60(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def event_runs_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_events_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event detection with k = 2 and at least three minutes; writes the events table."""
-    return _store(spark, events(spark, data_dir), "events", "detected")
+    return _store(spark, data_dir, events(spark, data_dir), "events", "detected")
 
 
 def detect_events_k3_min5(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def events_per_site_day_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_metrics_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly metrics per site; writes the hourly metrics table."""
-    return _store(spark, window_metrics(clean(spark, data_dir), "1h"), "metrics", "hourly")
+    return _store(spark, data_dir, window_metrics(clean(spark, data_dir), "1h"), "metrics", "hourly")
 
 
 def window_metrics_7min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +346,7 @@ def preprocess_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads to the stored clean table (upload time as delivery time); returns the quality counts."""
     from soundgrid.sources.logger_files import uploads_as_deliveries
 
-    stored = _store(spark, clean_current(uploads_as_deliveries(_uploads(spark, data_dir))), "uploads", "clean")
+    stored = _store(spark, data_dir, clean_current(uploads_as_deliveries(_uploads(spark, data_dir))), "uploads", "clean")
     return quality_summary(stored)
 
 
@@ -357,7 +357,7 @@ def detect_events_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     rows that carry a level.
     """
     preprocess_logger_files(spark, data_dir).collect()
-    stored = read_table(spark, job_dir(spark, "uploads", "clean"))
+    stored = read_table(spark, table_dir(spark, data_dir, "uploads", "clean"))
     return detect_events_on_levels(stored, EventConfig(), step_seconds=60)
 
 
@@ -366,7 +366,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     from soundgrid.plans.pipeline import CLEAN_SCHEMA
     from soundgrid.sources.csv_io import read_csv, write_csv
 
-    path = write_csv(clean(spark, data_dir), job_dir(spark, "exports", "clean_csv"))
+    path = write_csv(clean(spark, data_dir), table_dir(spark, data_dir, "exports", "clean_csv"))
     return read_csv(spark, path, CLEAN_SCHEMA)
 
 
@@ -376,7 +376,7 @@ def sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from soundgrid.sources.csv_io import read_csv_with_position, write_csv
 
     ordered = clean(spark, data_dir).orderBy("site", "timestamp")
-    path = write_csv(ordered, job_dir(spark, "exports", "clean_sorted"), single_file=True)
+    path = write_csv(ordered, table_dir(spark, data_dir, "exports", "clean_sorted"), single_file=True)
     return read_csv_with_position(spark, path, CLEAN_SCHEMA)
 
 
@@ -384,27 +384,27 @@ def clean_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning that refuses repeated (site, timestamp) deliveries, failing before it writes anything."""
     from soundgrid.plans.strict import clean_without_duplicates
 
-    return clean_without_duplicates(read_readings(spark, data_dir), job_dir(spark, "strict", "clean"))
+    return clean_without_duplicates(read_readings(spark, data_dir), table_dir(spark, data_dir, "strict", "clean"))
 
 
-def _stage_tables(spark: SparkSession, name: str):
+def _stage_tables(spark: SparkSession, data_dir: str, name: str):
     from soundgrid.plans.pipeline import StageTables
 
-    return StageTables(job_dir(spark, name))
+    return StageTables(table_dir(spark, data_dir, name))
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, site: str = REPORT_SITE) -> DataFrame:
     """The whole staged job; returns its quality counts and event count."""
     from soundgrid.plans.pipeline import run_all_stages as run
 
-    return run(read_readings(spark, data_dir), _stage_tables(spark, "pipeline"), site)
+    return run(read_readings(spark, data_dir), _stage_tables(spark, data_dir, "pipeline"), site)
 
 
 def metrics_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics stage on its own, after the cleaning stage has stored the clean table."""
     from soundgrid.plans.pipeline import cleaning_stage, metrics_stage as stage
 
-    tables = _stage_tables(spark, "metrics_stage")
+    tables = _stage_tables(spark, data_dir, "metrics_stage")
     cleaning_stage(read_readings(spark, data_dir), tables).collect()
     return stage(spark, tables)
 
@@ -413,7 +413,7 @@ def events_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detection stage on its own, reading the stored rolling table."""
     from soundgrid.plans.pipeline import cleaning_stage, events_stage as stage, metrics_stage as metrics
 
-    tables = _stage_tables(spark, "events_stage")
+    tables = _stage_tables(spark, data_dir, "events_stage")
     cleaning_stage(read_readings(spark, data_dir), tables).collect()
     metrics(spark, tables)
     return stage(spark, tables)
@@ -424,7 +424,7 @@ def reports_stage(spark: SparkSession, data_dir: str, site: str = REPORT_SITE) -
     from soundgrid.plans.pipeline import reports_stage as stage
     from soundgrid.plans.pipeline import run_all_stages as run
 
-    tables = _stage_tables(spark, "reports_stage")
+    tables = _stage_tables(spark, data_dir, "reports_stage")
     run(read_readings(spark, data_dir), tables, site)
     return stage(spark, tables, site)
 
@@ -436,7 +436,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2025-
     from soundgrid.plans.incremental import refresh
 
     raw = read_readings(spark, data_dir)
-    state = job_dir(spark, "incremental", uuid.uuid4().hex)
+    state = table_dir(spark, data_dir, "incremental", uuid.uuid4().hex)
     before = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
     refresh(spark, raw.where(before), state)
     return refresh(spark, raw.where(~before), state)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 
@@ -35,14 +36,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     scratch folder, which is then registered as the checkpoint directory.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        root = posixpath.dirname(sc.getCheckpointDir())  # Spark makes a folder of its own for each application
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running soundgrid jobs")
         root = tempfile.mkdtemp(prefix="soundgrid-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return root
+
+
+def table_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder for tables stored from the data in ``data_dir``: the same in every session, another for other data."""
+    return job_dir(spark, hashlib.sha256(posixpath.normpath(data_dir).encode()).hexdigest()[:16], *parts)
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

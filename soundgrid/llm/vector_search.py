@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEGMENTS = (2, 8)
+NEAREST = "number long, query_id long, vec_id long, score long"
 
 
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
@@ -105,9 +105,9 @@ def nearest_by_inner_product(vectors: DataFrame, is_query, k: int = 20, scale: i
         some = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).toPandas().sort_values("vec_id", kind="stable")
         if len(some):
             sent = spark.sparkContext.broadcast((np.arange(len(some)), some["vec_id"].to_numpy(np.int64), [np.asarray(v, float) for v in some["v"]]))
-            part = whole.mapInArrow(lambda batches, sent=sent: _nearest(batches, *sent.value, k), "number long, query_id long, vec_id long, score long")
+            part = whole.mapInArrow(lambda batches, sent=sent: _nearest(batches, *sent.value, k), NEAREST)
             found = part if found is None else found.union(part)
     if found is None:
-        found = spark.createDataFrame(pd.DataFrame({c: pd.Series(dtype="int64") for c in ("number", "query_id", "vec_id", "score")}))
+        found = spark.createDataFrame([], NEAREST)
     order = Window.partitionBy("query_id", "number").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -21,7 +21,7 @@ from soundgrid.session import materialize
 
 COUNTED_BYTES = 16 << 20
 FREQUENT = 8
-SPREAD = 16
+SPREAD = 64
 NEAR = 16
 KEY_BYTES = 5  # of a hash, for counting; n-grams that share them count as one, which only changes the order
 
@@ -95,14 +95,14 @@ def _signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 if len(full):
                     begins = np.searchsorted(row, full)
                     sums[0, full], sums[1, full] = np.add.reduceat(mixed(grams), begins), np.bitwise_xor.reduceat(mixed(~grams), begins)
-                spread = np.bincount(row * SPREAD + (grams >> np.uint64(60)).astype(np.int64), minlength=n * SPREAD).astype(np.int32)
+                spread = np.bincount(row * SPREAD + (grams >> np.uint64(58)).astype(np.int64), minlength=n * SPREAD)
                 yield pa.record_batch({
                     "doc_id": part["doc_id"], "size": size, "sum": sums[0].view(np.int64), "mix": sums[1].view(np.int64),
                     "first": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[order][kept].view(np.int64))),
-                    "spread": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * SPREAD, pa.int32()), pa.array(spread)),
+                    "spread": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * SPREAD, pa.int32()), pa.array(np.minimum(spread, (1 << 15) - 1), pa.int16())),
                 })
 
-    return texts.mapInArrow(signed, "doc_id long, size long, sum long, mix long, first array<long>, spread array<int>")
+    return texts.mapInArrow(signed, "doc_id long, size long, sum long, mix long, first array<long>, spread array<smallint>")
 
 
 def _likely(a: Column, b: Column, percent: int) -> Column:
@@ -185,7 +185,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     # Texts with equal sets are one for all further steps: the one with the smallest id stands for them.
     equal = signed.where("size > 0").groupBy("sum", "mix", "size").agg(F.min("doc_id").alias("same"))
     sets = signed.join(equal.select(F.col("same").alias("doc_id")).distinct(), "doc_id", "left_semi").where("size > 0")
-    rows = sets.select("doc_id", "size", "spread", F.posexplode("first").alias("place", "gram")).select("gram", F.struct("doc_id", "size", "spread", "place").alias("set"))
+    first = sets.select("doc_id", "size", F.posexplode("first").alias("place", "gram"))
+    shared = first.groupBy("gram").count().where("count > 1").select("gram")
+    rows = first.join(shared, "gram").join(sets.select("doc_id", "spread"), "doc_id")
+    rows = materialize(rows.select("gram", F.struct("doc_id", "size", "spread", "place").alias("set")))
     # Pairs next to each other connect most of a group of copies, so that few are left to be compared in full.
     near = materialize(_near(rows, percent))
     links = materialize(_links(texts, near, words, percent))

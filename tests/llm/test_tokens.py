@@ -52,7 +52,8 @@ def test_plans_fill_gaps_exactly():
     counts = dict(enumerate(np.random.default_rng(1).integers(0, 50, 100).tolist(), 1))
     blocks, sequences = packing_plan(counts, 100)
     assert {n: int(blocks[blocks[:, 0] == n, 2].sum()) for n in counts} == counts
-    assert sequences <= 1.01 * sum(n * k for n, k in counts.items()) / 100 + 1
+    least = max(sum(n * k for n, k in counts.items()) / 100, sum(k for n, k in counts.items() if n > 50))
+    assert sequences <= 1.01 * least + 1
 
 
 def test_conversations_come_back(spark):

@@ -20,7 +20,6 @@ from soundgrid.llm.stored_numbers import SortedFiles, by_shard, new_folder, shar
 from soundgrid.session import materialize
 
 COUNTED_BYTES = 16 << 20
-FREQUENT = 8
 SPREAD = 64
 NEAR = 16
 KEY_BYTES = 5  # of a hash, for counting; n-grams that share them count as one, which only changes the order
@@ -65,7 +64,7 @@ def _frequent(texts: DataFrame, words: int) -> SortedFiles:
         keys = np.zeros((len(short), 8), np.uint8)
         keys[:, 8 - KEY_BYTES :] = short
         keys, n = np.unique(keys.view(np.uint64).ravel(), return_counts=True)
-        often = n >= FREQUENT
+        often = n > 1
         rows = [(int(keys[often][:1].view(np.int64)[0]), store(folder, keys[often], n[often]))] if often.any() else []
         return pd.DataFrame(rows, columns=["first", "path"])
 
@@ -85,10 +84,11 @@ def _signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 n = part.num_rows
                 size = np.bincount(row, minlength=n)
                 keys, of = np.unique(grams & cut, return_inverse=True)
-                order = np.lexsort((grams, sent.value.find(keys)[0][of], row))
+                texts_with = sent.value.find(keys)[0][of]
+                order = np.lexsort((grams, texts_with, row))
                 place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
                 first = size - (percent * size + 99) // 100 + 1
-                kept = place < first[row]
+                kept = (place < first[row]) & (texts_with[order] > 0)  # n-grams of one text alone lead to no other
                 ends = np.concatenate([[0], np.cumsum(np.bincount(row[kept], minlength=n))])
                 full = np.flatnonzero(size)
                 sums = np.zeros((2, n), np.uint64)
@@ -98,11 +98,11 @@ def _signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 spread = np.bincount(row * SPREAD + (grams >> np.uint64(58)).astype(np.int64), minlength=n * SPREAD)
                 yield pa.record_batch({
                     "doc_id": part["doc_id"], "size": size, "sum": sums[0].view(np.int64), "mix": sums[1].view(np.int64),
-                    "first": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[order][kept].view(np.int64))),
+                    "first": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(place[kept]), pa.array(grams[order][kept].view(np.int64))], ["place", "gram"])),
                     "spread": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * SPREAD, pa.int32()), pa.array(np.minimum(spread, (1 << 15) - 1), pa.int16())),
                 })
 
-    return texts.mapInArrow(signed, "doc_id long, size long, sum long, mix long, first array<long>, spread array<smallint>")
+    return texts.mapInArrow(signed, "doc_id long, size long, sum long, mix long, first array<struct<place: long, gram: long>>, spread array<smallint>")
 
 
 def _likely(a: Column, b: Column, percent: int) -> Column:
@@ -185,7 +185,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     # Texts with equal sets are one for all further steps: the one with the smallest id stands for them.
     equal = signed.where("size > 0").groupBy("sum", "mix", "size").agg(F.min("doc_id").alias("same"))
     sets = signed.join(equal.select(F.col("same").alias("doc_id")).distinct(), "doc_id", "left_semi").where("size > 0")
-    first = sets.select("doc_id", "size", F.posexplode("first").alias("place", "gram"))
+    first = sets.select("doc_id", "size", F.inline("first"))
     shared = first.groupBy("gram").count().where("count > 1").select("gram")
     rows = first.join(shared, "gram").join(sets.select("doc_id", "spread"), "doc_id")
     rows = materialize(rows.select("gram", F.struct("doc_id", "size", "spread", "place").alias("set")))

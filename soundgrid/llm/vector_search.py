@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEGMENTS = (2, 8)
+GATHERED = 1 << 20  # components of pairs held at a time
 NEAREST = "number long, query_id long, vec_id long, score long"
 
 
@@ -37,6 +38,16 @@ def _outline(x: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(parts, axis=1)
 
 
+def _products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Inner products of the rows ``i`` of ``a`` with the rows ``j`` of ``b``, some pairs at a time."""
+    out = np.empty(len(i))
+    step = max(1, GATHERED // a.shape[1])
+    for k in range(0, len(i), step):
+        some = slice(k, k + step)
+        out[some] = np.einsum("ij,ij->i", a[i[some]], b[j[some]])
+    return out
+
+
 class _Best:
     """The k best candidates so far of every query of one dimension."""
 
@@ -56,11 +67,11 @@ class _Best:
                 above = outline @ mine.T + np.outer(self.slack, norms) >= self.least[:, None]
                 q, c = np.nonzero(above)
             else:
-                above = np.einsum("ij,ij->i", outline[q], mine[c]) + self.slack[q] * norms[c] >= self.least[q]
+                above = _products(outline, q, mine, c) + self.slack[q] * norms[c] >= self.least[q]
                 q, c = q[above], c[above]
         other = self.ids[q] != ids[c]
         q, c = q[other], c[other]
-        score = np.einsum("ij,ij->i", self.queries[q], x[c])
+        score = _products(self.queries, q, x, c)
         q, c, score = (np.concatenate(x) for x in zip(self.found, (q, ids[c], score), strict=True))
         order = np.lexsort((c, -score, q))
         q, c, score = q[order], c[order], score[order]

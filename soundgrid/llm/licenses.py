@@ -29,7 +29,7 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
 
-SIGNS = r"(?i)licen[sc]ed|under the|permission|redistribut|free software|public license"
+SIGN_WORDS = 3
 NOTICES = "doc_id long, position long, license string, notice string, saved double, changes array<string>"
 
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -45,6 +45,27 @@ def wording_changes(template: str, notice: str) -> list[str]:
     return [x for kind, i, j, k, m in SequenceMatcher(None, a, b, False).get_opcodes() if kind != "equal" for x in (*("-" + w for w in a[i:j]), *("+" + w for w in b[k:m]))]
 
 
+def changes_allowed(words: int) -> int:
+    """Numbers and names of licenses are short words that decide: only long notices may differ, in few words."""
+    return words // 10
+
+
+def signs(templates: list[tuple[str, str]]) -> str:
+    """A pattern that every text with a notice matches.
+
+    A template is split into one piece more than words may differ, so one piece stands unchanged in its notice; the
+    pattern looks for the first words of any piece.
+    """
+    found = set()
+    for _, text in templates:
+        words = words_of(text)
+        pieces = changes_allowed(len(words)) + 1
+        for i in range(pieces):
+            piece = words[i * len(words) // pieces : (i + 1) * len(words) // pieces]
+            found.add(r"[\W_]+".join(re.escape(w) for w in piece[:SIGN_WORDS]))
+    return r"(?iu)(?:" + "|".join(sorted(found)) + ")"
+
+
 class _Templates:
     def __init__(self, templates: list[tuple[str, str]]):
         self.templates = [(name, text, len(words_of(text))) for name, text in templates]
@@ -66,8 +87,7 @@ class _Templates:
             ranked.append(((alone - len(given.compress(block.encode()))) / alone, n, name, template, block))
         for saved, n, name, template, block in sorted(ranked, reverse=True)[:3]:
             changes = wording_changes(template, block)
-            # Numbers and names of licenses are short words that decide: only long notices may differ, in few words.
-            if len(changes) <= n // 10:
+            if len(changes) <= changes_allowed(n):
                 return name, block, saved, changes
         return None
 
@@ -96,4 +116,4 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
             columns = zip(*rows, strict=True) if rows else [[]] * len(types)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [x.split()[0] for x in NOTICES.split(", ")])
 
-    return documents.where(F.col("text").rlike(SIGNS)).select(F.col("doc_id").cast("long"), "text").mapInArrow(scanned, NOTICES)
+    return documents.where(F.col("text").rlike(signs(templates))).select(F.col("doc_id").cast("long"), "text").mapInArrow(scanned, NOTICES)

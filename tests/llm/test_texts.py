@@ -112,3 +112,11 @@ def test_empty_tables(spark):
     none = documents(spark).limit(0)
     for result in (without_repeats(none), similar_groups(none), find_leaks(none, spark.createDataFrame([], "item_id long, text string")), scan_licenses(none), score_texts(none, learn_corpus(none))):
         assert result.count() == 0
+
+
+def test_notices_of_other_templates(spark):
+    # Made-up terms of 21 words, of which two may differ.
+    terms = "Everyone may sing these songs in any hall at any time provided that the singer names the poet aloud and clearly"
+    texts = ["So: " + terms.replace("songs", "hymns"), terms.replace("songs", "hymns").replace("hall", "barn"), "Everyone may sing", terms]
+    found = scan_licenses(documents(spark, texts), [("Song-1.0", terms)]).collect()
+    assert sorted((r["doc_id"], r["position"], r["changes"]) for r in found) == [(1, 4, ["-songs", "+hymns"]), (10, 0, [])]

@@ -48,12 +48,21 @@ class EventConfig:
     """Rules of episode detection.
 
     A point fires when its level exceeds ``mean + k_sigma * std`` of the trailing ``window`` rows; runs
-    of adjacent firing rows lasting at least ``min_duration_min`` minutes become events.
+    of adjacent firing rows lasting at least ``min_duration_min`` minutes become events. ``mean_col`` and
+    ``std_col`` name the columns with the two statistics; by default the window size tells their names.
     """
 
     k_sigma: float = 2.0
     min_duration_min: float = 3.0
     window: int = 15
+    mean_col: str | None = None
+    std_col: str | None = None
+
+    @property
+    def statistics(self) -> tuple[str, str]:
+        """Names of the mean and standard deviation columns."""
+        mean, std = rolling_column_names(self.window)
+        return self.mean_col or mean, self.std_col or std
 
     def __post_init__(self) -> None:
         if self.window < 3:

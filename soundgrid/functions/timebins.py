@@ -73,3 +73,8 @@ def week_ending_sunday(ts: Column) -> Column:
 def month_start(ts: Column) -> Column:
     """First day of the month holding ``ts``, at 00:00:00."""
     return F.trunc(F.to_date(ts), "month").cast("timestamp_ntz")
+
+
+def month_end(ts: Column) -> Column:
+    """Last day of the month holding ``ts``, at 00:00:00."""
+    return F.last_day(F.to_date(ts)).cast("timestamp_ntz")

@@ -11,6 +11,7 @@ from soundgrid.config import ReadingColumns
 from soundgrid.functions.levels import as_level
 from soundgrid.functions.timebins import micros_between
 from soundgrid.operators.ranges import explode_range
+from soundgrid.session import materialize
 
 DEFAULT_COLUMNS = ReadingColumns()
 
@@ -28,13 +29,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def keyed_deliveries(raw: DataFrame, cols: ReadingColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """Delivered rows that have a key (non-NULL time and site), levels with NaN turned into NULL."""
+    """Delivered rows that have a key (non-NULL time and site), levels with NaN turned into NULL.
+
+    Without a flag column the flag is NULL.
+    """
+    flag = F.col(cols.flag) if cols.flag in raw.columns else F.lit(None).cast("string").alias(cols.flag)
     return raw.where(F.col(cols.time).isNotNull() & F.col(cols.site).isNotNull()).select(
         F.col(cols.time),
         F.col(cols.site),
         as_level(F.col(cols.laeq)).alias(cols.laeq),
         as_level(F.col(cols.lamax)).alias(cols.lamax),
-        F.col(cols.flag),
+        flag,
         F.col(cols.received),
     )
 
@@ -100,12 +105,12 @@ def dropped_readings(raw: DataFrame, step_seconds: int = 60, cols: ReadingColumn
         & F.col(cols.laeq).eqNullSafe(F.col("_win._raw_laeq"))
         & F.col(cols.lamax).eqNullSafe(F.col("_win._raw_lamax"))
     )
-    tagged = joined.withColumn("_won", won).withColumn(
+    tagged = materialize(joined.withColumn("_won", won).withColumn(
         "_superseded", F.when(F.col("_won"), F.col("_copies") - 1).otherwise(F.col("_copies"))
-    )
+    ))
     extra = explode_range(tagged.where(F.col("_superseded") > 0).select(*six, "_superseded"), "_superseded", "_copy")
     superseded = extra.select(*six, F.lit("superseded").alias("reason"))
-    firsts = winners.groupBy(cols.site).agg(F.min(cols.time).alias("_first"))
+    firsts = tagged.groupBy(cols.site).agg(F.min(cols.time).alias("_first"))
     current = tagged.where("_won").select(*six).join(firsts, on=cols.site)
     off = micros_between(F.col("_first"), F.col(cols.time)) % F.lit(step_seconds * 1_000_000) != 0
     off_grid = current.where(off).select(*six, F.lit("off_grid").alias("reason"))

@@ -195,12 +195,12 @@ def detect_events(
     step_seconds: int | None = 60,
     cols: ReadingColumns = DEFAULT_COLUMNS,
 ) -> DataFrame:
-    """Events from a table with rolling statistics for ``cfg.window`` rows.
+    """Events from a table with a mean and a deviation in each row, such as those of ``cfg.window`` rows.
 
-    The statistic columns are found by the window size. ``step_seconds`` declares a complete regular
+    ``cfg`` names the two columns. ``step_seconds`` declares a complete regular
     grid per site (as the clean table is); ``None`` counts row positions instead.
     """
-    points = event_points(rolled, cfg.k_sigma, cfg.window, cols)
+    points = rolled.withColumn(POINT, event_point_expr(cols.laeq, *cfg.statistics, cfg.k_sigma))
     return keep_events(run_summaries(points, step_seconds=step_seconds, cols=cols), cfg.min_duration_min, cols)
 
 
@@ -229,7 +229,7 @@ def detect_events_for_ks(
     Rows are repeated once per ``k`` and ``k`` joins the partition keys, so all thresholds are
     calibrated in one pass over the rolling table.
     """
-    mean_col, std_col = rolling_column_names(cfg.window)
+    mean_col, std_col = cfg.statistics
     per_k = rolled.withColumn("k", F.explode(F.array(*[F.lit(float(k)) for k in ks])))
     points = per_k.withColumn(POINT, event_point_expr(cols.laeq, mean_col, std_col, "k"))
     summaries = run_summaries(points, by=["k"], step_seconds=step_seconds, cols=cols)

@@ -34,7 +34,7 @@ from soundgrid.operators.reports import (
 from soundgrid.operators.rolling import add_rolling_stats
 from soundgrid.operators.windows import Bins, multi_width_metrics, window_metrics
 from soundgrid.plans.cleaning import clean_current, clean_with_rolling_stats
-from soundgrid.plans.storage import read_table, write_table
+from soundgrid.plans.storage import read_table, report_events, write_table
 from soundgrid.session import materialize, table_dir
 from soundgrid.sources.tables import read_readings, read_site_steps
 
@@ -186,13 +186,13 @@ def event_points_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_runs_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event points with the first time and length of their run."""
-    points = event_points(rolled(spark, data_dir, keep_position=True), 2.0, 15)
+    points = materialize(event_points(rolled(spark, data_dir, keep_position=True), 2.0, 15))
     return event_runs(number_runs(points, step_seconds=60))
 
 
 def detect_events_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event detection with k = 2 and at least three minutes; writes the events table."""
-    return _store(spark, data_dir, events(spark, data_dir), "events", "detected")
+    """Event detection with k = 2 and at least three minutes; writes the events table and logs their number."""
+    return report_events(_store(spark, data_dir, events(spark, data_dir), "events", "detected"))
 
 
 def detect_events_k3_min5(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +244,7 @@ def window_metrics_1h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_metrics_7min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-minute metrics anchored at each site's first midnight."""
-    return window_metrics(clean(spark, data_dir), "7min")
+    return window_metrics(materialize(clean(spark, data_dir)), "7min")
 
 
 def window_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +264,7 @@ def window_metrics_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics at 15-minute, hourly and daily widths in one table."""
-    return multi_width_metrics(clean(spark, data_dir))
+    return multi_width_metrics(materialize(clean(spark, data_dir)))
 
 
 def window_metrics_approx_p95(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,10 +282,8 @@ def window_metrics_unaligned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_with_events(spark: SparkSession, data_dir: str, site: str = REPORT_SITE) -> DataFrame:
     """One site's level and rolling mean, each row marked with the event covering it."""
-    stats = rolled(spark, data_dir, keep_position=True)
-    ev = detect_events(stats, EventConfig(), step_seconds=60)
-    one = stats.where(F.col("site") == site)
-    return mark_events(one, ev.where(F.col("site") == site))
+    one = materialize(rolled(spark, data_dir, keep_position=True).where(F.col("site") == site))
+    return mark_events(one, detect_events(one, EventConfig(), step_seconds=60))
 
 
 def series_with_events_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +344,8 @@ def preprocess_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads to the stored clean table (upload time as delivery time); returns the quality counts."""
     from soundgrid.sources.logger_files import uploads_as_deliveries
 
-    stored = _store(spark, data_dir, clean_current(uploads_as_deliveries(_uploads(spark, data_dir))), "uploads", "clean")
+    lines = materialize(uploads_as_deliveries(_uploads(spark, data_dir)))
+    stored = _store(spark, data_dir, clean_current(lines), "uploads", "clean")
     return quality_summary(stored)
 
 

@@ -282,6 +282,55 @@ _CURRENT_STATION_1S = _CURRENT.replace(
 CLEAN_SITE_INTERVAL_SQL = "WITH" + _CURRENT_SITE_STEPS + "\nSELECT * FROM clean"
 REFERENCE_STATION_CLEAN_1S_SQL = "WITH" + _CURRENT_STATION_1S + "\nSELECT * FROM clean"
 REFERENCE_STATION_EVENTS_1S_SQL = "WITH" + _CURRENT_STATION_1S + _EVENTS + "\nSELECT * FROM events"
+STATION_METRICS_10S_SQL = "WITH" + _CURRENT_STATION_1S + _metrics("clean", "time_bucket(INTERVAL 10 SECOND, timestamp)", "INTERVAL 10 SECOND")
+NOISE_INDICATORS_SQL = "WITH" + _CURRENT_SITE_STEPS + """,
+months AS (
+  SELECT site, unnest(generate_series(date_trunc('month', min(timestamp))::TIMESTAMP, date_trunc('month', max(timestamp))::TIMESTAMP, INTERVAL 1 MONTH)) AS month
+  FROM clean GROUP BY site
+),
+energies AS (
+  SELECT site, date_trunc('month', timestamp)::TIMESTAMP AS month, hour(timestamp) AS h, pow(10, LAeq_dB / 10) AS e FROM clean WHERE LAeq_dB IS NOT NULL
+),
+levels AS (
+  SELECT m.site, m.month, 10 * log10(avg(e) FILTER (h >= 7 AND h < 19)) AS Lday, 10 * log10(avg(e) FILTER (h >= 19 AND h < 23)) AS Levening,
+         10 * log10(avg(e) FILTER (h >= 23 OR h < 7)) AS Lnight, count(e) AS n_samples
+  FROM months m LEFT JOIN energies x ON m.site = x.site AND m.month = x.month GROUP BY m.site, m.month
+)
+SELECT CAST(last_day(month) AS TIMESTAMP) AS timestamp, site, Lday, Levening, Lnight, n_samples,
+       10 * log10((12 * pow(10, Lday / 10) + 4 * pow(10, (Levening + 5) / 10) + 8 * pow(10, (Lnight + 10) / 10)) / 24) AS Lden
+FROM levels"""
+SENSOR_FAULTS_SQL = "WITH" + _CURRENT_SITE_STEPS + """,
+outages AS (
+  SELECT *, row_number() OVER (PARTITION BY site ORDER BY timestamp)
+            - row_number() OVER (PARTITION BY site, LAeq_dB IS NULL ORDER BY timestamp) AS run FROM clean
+),
+changes AS (
+  SELECT *, coalesce(LAeq_dB <> lag(LAeq_dB) OVER (PARTITION BY site ORDER BY timestamp), true) AS changed FROM clean WHERE LAeq_dB IS NOT NULL
+),
+stretches AS (SELECT *, count(*) FILTER (changed) OVER (PARTITION BY site ORDER BY timestamp) AS run FROM changes)
+SELECT site, 'missing' AS fault, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS n_rows
+FROM outages WHERE LAeq_dB IS NULL GROUP BY site, run HAVING count(*) >= 15
+UNION ALL
+SELECT site, 'stuck', min(timestamp), max(timestamp), count(*) FROM stretches GROUP BY site, run HAVING count(*) >= 15"""
+EVENTS_AGAINST_USUAL_SQL = "WITH" + _CURRENT_SITE_STEPS + """,
+usual AS (SELECT site, hour(timestamp) AS h, avg(LAeq_dB) AS mean, stddev_samp(LAeq_dB) AS std FROM clean GROUP BY ALL),
+points AS (
+  SELECT c.site, timestamp, LAeq_dB, coalesce(std > 0 AND LAeq_dB > mean + 2 * std, false) AS above
+  FROM clean c JOIN usual u ON c.site = u.site AND hour(c.timestamp) = u.h
+),
+islands AS (
+  SELECT *, row_number() OVER (PARTITION BY site ORDER BY timestamp) - row_number() OVER (PARTITION BY site, above ORDER BY timestamp) AS run FROM points
+),
+runs AS (
+  SELECT site, min(timestamp) AS start_time, max(timestamp) AS end_time, max(LAeq_dB) AS LAeq_peak, avg(LAeq_dB) AS LAeq_mean,
+         date_diff('microsecond', min(timestamp), max(timestamp)) / 60000000.0 + 1 AS minutes
+  FROM islands WHERE above GROUP BY site, run
+)
+SELECT site, start_time, end_time, CAST(floor(minutes) AS BIGINT) AS duration_min, LAeq_peak, LAeq_mean FROM runs WHERE minutes >= 3"""
+SITE_MONTH_FILES_SQL = "WITH" + _CURRENT + """
+SELECT row_number() OVER (ORDER BY site, date_trunc('month', timestamp)) AS file_no, site, CAST(date_trunc('month', timestamp) AS DATE) AS month,
+       count(*) AS n_rows, count(*) FILTER (data_quality = 'OK') AS ok_rows, min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM clean GROUP BY site, date_trunc('month', timestamp)"""
 SORTED_EXPORT_SQL = "WITH" + _CURRENT + "\nSELECT row_number() OVER (ORDER BY site, timestamp) AS row_no, * FROM clean"
 STAGE_COUNTS_SQL = "WITH" + _CURRENT + _EVENTS + """
 SELECT (SELECT count(*) FROM clean) AS total_rows,

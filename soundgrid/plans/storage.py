@@ -6,12 +6,15 @@ replaces earlier output, so a rerun after a stop leaves neither partial nor dupl
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LOG = logging.getLogger(__name__)
+
 
 def write_table(df: DataFrame, path: str) -> str:
     """Write ``df`` to ``path`` as Parquet, replacing earlier output; returns ``path``."""
@@ -24,6 +27,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def report_events(stored: DataFrame) -> DataFrame:
+    """Log how many events a stored table holds, and return it."""
+    LOG.info("%d events detected", stored.count())
+    return stored
+
+
 def _manifest(root: str) -> str:
     return posixpath.join(root, "_versions")
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEGMENTS = (2, 8)
-GATHERED = 1 << 20  # components of pairs held at a time
 NEAREST = "number long, query_id long, vec_id long, score long"
 
 
@@ -38,16 +37,6 @@ def _outline(x: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(parts, axis=1)
 
 
-def _products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Inner products of the rows ``i`` of ``a`` with the rows ``j`` of ``b``, some pairs at a time."""
-    out = np.empty(len(i))
-    step = max(1, GATHERED // a.shape[1])
-    for k in range(0, len(i), step):
-        some = slice(k, k + step)
-        out[some] = np.einsum("ij,ij->i", a[i[some]], b[j[some]])
-    return out
-
-
 class _Best:
     """The k best candidates so far of every query of one dimension."""
 
@@ -60,18 +49,17 @@ class _Best:
 
     def add(self, ids: np.ndarray, x: np.ndarray) -> None:
         norms = np.linalg.norm(x, axis=1)
-        q, c = None, None
-        for outline, s in zip(self.outlines, SEGMENTS, strict=True):
-            mine = _outline(x, s)
-            if q is None:
-                above = outline @ mine.T + np.outer(self.slack, norms) >= self.least[:, None]
-                q, c = np.nonzero(above)
-            else:
-                above = _products(outline, q, mine, c) + self.slack[q] * norms[c] >= self.least[q]
-                q, c = q[above], c[above]
-        other = self.ids[q] != ids[c]
-        q, c = q[other], c[other]
-        score = _products(self.queries, q, x, c)
+        q, c = np.arange(len(self.ids)), np.arange(len(ids))
+        open_ = self.ids[:, None] != ids
+        for outline, segments in zip(self.outlines, SEGMENTS, strict=True):
+            most = outline[q] @ _outline(x[c], segments).T + np.outer(self.slack[q], norms[c])
+            open_ &= most >= self.least[q, None]
+            rows, columns = open_.any(axis=1), open_.any(axis=0)
+            q, c, open_ = q[rows], c[columns], open_[rows][:, columns]
+        # Whole numbers: the products are exact in any order of adding.
+        scores = self.queries[q] @ x[c].T
+        i, j = np.nonzero(open_ & (scores >= self.least[q, None]))
+        q, c, score = q[i], c[j], scores[i, j]
         q, c, score = (np.concatenate(x) for x in zip(self.found, (q, ids[c], score), strict=True))
         order = np.lexsort((c, -score, q))
         q, c, score = q[order], c[order], score[order]

@@ -1,8 +1,9 @@
 """Removal of long passages that occur earlier in the corpus, byte for byte.
 
-Equal strings of the given length hold the same rarest-looking short string (the one whose hash is smallest), so only
-strings around a short string that occurs again need to be compared. They are dealt by its hash, and in each share a
-suffix array brings equal strings side by side.
+Equal strings of the given length hold the same rarest-looking short string (the one whose hash is smallest) at the same
+place. With half of what surrounds it, on the side that has more, it is the key of the string. Only strings whose key
+occurs again need to be compared. They are dealt by key, copies within a slice of texts as one, and in each share a suffix
+array brings equal strings side by side.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,11 @@ _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The short string that stands for each string of ``length`` bytes, the leftmost with the smallest hash.
+    """A key for each string of ``length`` bytes, by the leftmost short string in it with the smallest hash.
 
-    Neighbouring strings with the same one are taken together: where the first and last of them start, their row, and the
-    hash of their short string. Strings end with their row.
+    The key covers the short string and half of the rest, before it where the string has that much before it, else after
+    it. Neighbouring strings with the same key are taken together: where the first and last of them start, their row, and
+    the hash of their key. Strings end with their row.
     """
     none = np.empty(0, np.int64)
     if len(data) < length:
@@ -46,14 +49,20 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     place = (least & PLACE).astype(np.int64)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(place)]
     valid = np.arange(len(place)) + length <= offsets[row + 1]
-    new = valid & np.append(True, (place[1:] != place[:-1]) | (row[1:] != row[:-1]))
+    half = (length - ANCHOR) // 2
+    ahead = place - np.arange(len(place)) >= half
+    new = valid & np.append(True, (place[1:] != place[:-1]) | (ahead[1:] != ahead[:-1]) | (row[1:] != row[:-1]))
     last = valid & np.append(new[1:] | ~valid[1:], True)
     first = np.flatnonzero(new)
-    return first, np.flatnonzero(last), row[first], h[place[first]]
+    begins = place[first] - np.where(ahead[first], half, 0)
+    keys = ahead[first].astype(np.uint64)
+    for at in [*range(0, half, ANCHOR), half]:
+        keys = mixed(keys + h[begins + at])
+    return first, np.flatnonzero(last), row[first], keys
 
 
 def _again(texts: DataFrame, length: int) -> SortedFiles:
-    """Hashes of the short strings that stand in more than one place."""
+    """Keys that stand in more than one place."""
     spark = texts.sparkSession
     starts, folder = shard_starts(spark), new_folder(spark, "repeats")
 
@@ -141,12 +150,19 @@ def same_as_next(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray
     return same
 
 
+def _copies(code: np.ndarray, docs: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether the string with the same code stands earlier as well."""
+    by = np.lexsort((start, docs, code))
+    first = by[np.searchsorted(code[by], code)]
+    return (docs != docs[first]) | (start != start[first])
+
+
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """Stretches covered by strings of ``length`` bytes that start earlier as well: doc_id, start, end (may overlap).
 
     Earlier is in a text with a smaller doc_id, or further left in the same text.
     """
-    texts = documents.where(F.octet_length("text") >= length).select(F.col("doc_id").cast("long"), "text")
+    texts = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length)).select(F.col("doc_id").cast("long"), "text")
     spark = documents.sparkSession
     again, shards = spark.sparkContext.broadcast(_again(texts.select("text"), length)), 4 * len(shard_starts(spark))
 
@@ -158,23 +174,29 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
                 known, of = np.unique(keys, return_inverse=True)
                 kept = again.value.find(known)[0][of] > 0
                 first, last, row, keys = first[kept], last[kept], row[kept], keys[kept]
-                whole = data.tobytes()
+                whole, docs, start = data.tobytes(), part["doc_id"].to_numpy()[row], first - offsets[row]
+                strings = pa.array([whole[a : b + length] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary())
+                # A copy of a string in the same slice is known to repeat, so only its place goes on, to any share.
+                copy = _copies(strings.dictionary_encode().indices.to_numpy(), docs, start)
                 yield pa.record_batch({
-                    "shard": (keys % np.uint64(shards)).astype(np.int32), "doc_id": part["doc_id"].take(pa.array(row)), "start": first - offsets[row],
-                    "string": pa.array([whole[a : b + length] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary()),
+                    "shard": np.where(copy, docs % shards, (keys % np.uint64(shards)).astype(np.int64)).astype(np.int32), "doc_id": docs, "start": start,
+                    "end": start + last - first + length, "string": pc.if_else(pa.array(copy), pa.scalar(None, pa.binary()), strings),
                 })
 
     def repeats(table: pa.Table) -> pa.Table:
         """The stretches of a share that stand in it before. Equal strings are sorted as one, by their first place."""
+        known = table.filter(pc.is_null(table["string"])).select(["doc_id", "start", "end"])
+        table = table.filter(pc.is_valid(table["string"]))
+        if not table.num_rows:
+            return known
         coded = table["string"].combine_chunks().dictionary_encode()
         strings, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        docs, at = table["doc_id"].to_numpy(), table["start"].to_numpy()
-        by = np.lexsort((at, docs, code))
-        code, docs, at = code[by], docs[by], at[by]
-        first = np.searchsorted(code, np.arange(len(strings)))
+        docs, at, end = (table[c].to_numpy() for c in ("doc_id", "start", "end"))
+        copy = _copies(code, docs, at)
+        found = [tuple(c.to_numpy() for c in known.columns), (docs[copy], at[copy], end[copy])]
+        first = np.empty(len(strings), np.int64)
+        first[code[~copy]] = np.flatnonzero(~copy)
         sizes = np.array([len(x) for x in strings])
-        copy = (docs != docs[first][code]) | (at != at[first][code])
-        found = [(docs[copy], at[copy], at[copy] + sizes[code[copy]])]
 
         text, ends = np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes)
         begins = ends - sizes
@@ -197,7 +219,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
         found.append((doc[new], start[new], start[last] + length))
         return pa.table(dict(zip(("doc_id", "start", "end"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
-    dealt = texts.mapInArrow(strings, "shard int, doc_id long, start long, string binary")
+    dealt = texts.mapInArrow(strings, "shard int, doc_id long, start long, end long, string binary")
     return dealt.groupBy("shard").applyInArrow(repeats, "doc_id long, start long, end long")
 
 
@@ -206,7 +228,7 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     Each byte goes that is covered by a string of ``length`` bytes which also starts earlier (in a text with a smaller
     doc_id, or further left), judged on the texts as given. spans has the removed stretches, (start, end) in bytes. Matches
-    do not cross texts. A null text counts as empty.
+    do not cross texts. A null text counts as empty. Rows without doc_id have no place in that order: they stay as they are.
     """
     spans = repeated_spans(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(spans, "doc_id", "left")

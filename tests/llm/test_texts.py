@@ -1,19 +1,24 @@
 """Repeats, similar groups, leaks, notices, languages and scores against plain versions."""
 
 import math
+import os
 import re
 from collections import Counter
 
 import pytest
 
+from soundgrid.llm.byte_pairs import count_tokens
 from soundgrid.llm.decontamination import find_leaks
 from soundgrid.llm.language import identify_language, train_language_models
 from soundgrid.llm.licenses import scan_licenses
+from soundgrid.llm.packing import pack_documents
 from soundgrid.llm.repeats import without_repeats
 from soundgrid.llm.scoring import learn_corpus, score_texts
 from soundgrid.llm.similar import similar_groups
 from tests.llm.rows import PASSAGE, TEXTS, collected, documents, prose
 
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -120,3 +125,19 @@ def test_notices_of_other_templates(spark):
     texts = ["So: " + terms.replace("songs", "hymns"), terms.replace("songs", "hymns").replace("hall", "barn"), "Everyone may sing", terms]
     found = scan_licenses(documents(spark, texts), [("Song-1.0", terms)]).collect()
     assert sorted((r["doc_id"], r["position"], r["changes"]) for r in found) == [(1, 4, ["-songs", "+hymns"]), (10, 0, [])]
+
+
+def test_rows_without_or_with_repeated_ids(spark):
+    rows = [(None, prose(200, 2), "aa"), (None, None, None), (1, prose(200, 2), "aa"), (1, prose(200, 2), "aa"), (2, prose(200, 2), None), (3, "", "bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    items = spark.createDataFrame([(None, prose(40, 12)), (1, prose(200, 2)[:200])], "item_id long, text string")
+    results = {
+        "repeats": without_repeats(docs), "languages": identify_language(docs, train_language_models(docs)), "scores": score_texts(docs, learn_corpus(docs)),
+        "groups": similar_groups(docs), "tokens": count_tokens(docs, VOCABULARY), "packed": pack_documents(docs, VOCABULARY),
+    }
+    assert {name: len(r.collect()) for name, r in results.items()} == dict.fromkeys(results, len(rows))
+    assert sorted(r["doc_id"] or 0 for r in find_leaks(docs, items).collect()) == [0, 1, 1, 2]
+    assert scan_licenses(docs).count() == 0
+    kept = sorted(((r["doc_id"] or 0, len(r["kept"])) for r in results["repeats"].collect()))
+    size = len(prose(200, 2))
+    assert kept == [(0, 0), (0, size), (1, size), (1, size), (2, 0), (3, 0)]

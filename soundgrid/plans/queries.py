@@ -441,15 +441,6 @@ def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2025-
     return refresh(spark, raw.where(~before), state)
 
 
-def site_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry facts, delivered coverage, quality and detected events per site, silent sites included."""
-    from soundgrid.operators.quality import site_coverage
-    from soundgrid.sources.tables import read_sites
-
-    stats = materialize(rolled(spark, data_dir, keep_position=True))
-    return site_coverage(stats, detect_events(stats, EventConfig(), step_seconds=60), read_sites(spark, data_dir))
-
-
 def events_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detected events and event minutes by registry zone and hour of day."""
     from soundgrid.operators.reports import events_by_zone_hour as by_zone

@@ -409,7 +409,7 @@ SELECT count(*) AS total_rows, count(*) FILTER (WHERE data_quality = 'OK') AS ok
        count(*) FILTER (WHERE data_quality <> 'OK') AS missing_or_outlier_rows
 FROM clean"""
 UPLOADS_EVENTS_SQL = "WITH" + _PARSED_UPLOADS + "," + _UPLOAD_CURRENT + _EVENTS + "\nSELECT * FROM events"
-SITE_COVERAGE_SQL = "WITH" + _CURRENT + _EVENTS + """,
+SITE_COVERAGE_SQL = "WITH" + _CURRENT_SITE_STEPS + _EVENTS + """,
 stats AS (
   SELECT site, min(timestamp) AS first_time, max(timestamp) AS last_time, count(*) AS total_rows,
          count(*) FILTER (WHERE data_quality = 'OK') AS ok_rows

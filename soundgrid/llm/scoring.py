@@ -1,8 +1,8 @@
 """Probability of texts by an interpolated modified Kneser-Ney model of word pairs learnt from a corpus.
 
 Spark counts words and pairs. The counts become files of sorted 64-bit numbers in the shared folder, which workers map
-into memory, so no process holds them all. Pairs seen once only count towards their words; the probability that they
-would have goes to single words. A word never seen counts as one unknown word, which gets what all discounts leave.
+into memory, so no process holds them all. Counts of 1, 2 and more are discounted differently; what that leaves after a
+word goes to single words. A word never seen counts as one unknown word, which gets what all discounts leave.
 """
 
 from __future__ import annotations
@@ -44,12 +44,11 @@ def _pairs(tokens: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 @dataclass
 class CorpusModel:
-    """Counts of a corpus. ``words``: how often. ``kinds``: after how many different words. ``pairs``: how often, from two
-    times on. ``contexts``: of these pairs by first word, the sum of counts and how many are 2 and more."""
+    """Counts of a corpus. ``words``: how often. ``kinds``: after how many different words. ``pairs``: how often.
+    ``contexts``: of the pairs by first word, the sum of counts and how many are 1, 2 and more."""
 
     tokens: int
     different: int
-    texts: int
     words: SortedFiles
     kinds: SortedFiles
     pairs: SortedFiles
@@ -67,15 +66,13 @@ class CorpusModel:
         halves, half = np.unique(words >> HALF, return_inverse=True)
         kinds = np.where(counts > 0, self.kinds.find(halves)[0][half], 0)
         single = np.where(counts > 0, (kinds - self.kind_discounts[np.minimum(kinds, 3)]) / max(1, self.different_pairs), self.unknown)
-        counts_before = np.where(words == BEGIN, self.texts, counts)
-        total, twos, more = (x[half] for x in self.contexts.find(halves))
-        taken = (total - self.pair_discounts[2] * twos - self.pair_discounts[3] * more) / np.maximum(counts_before, 1)
-        left = np.where(counts_before > 0, np.clip(1 - taken, 1e-6, 1), 1.0)
+        total, *sizes = (np.where((counts > 0) | (words == BEGIN), x[half], 0) for x in self.contexts.find(halves))
+        left = np.where(total > 0, self.pair_discounts[1:] @ sizes / np.maximum(total, 1), 1.0)
 
         pairs, pair = np.unique(_pairs(tokens, last), return_inverse=True)
         seen = self.pairs.find(pairs)[0]
-        own = (seen - np.where(seen > 0, self.pair_discounts[np.minimum(seen, 3)], 0))[pair] / np.maximum(counts_before[before], 1)
-        known = (counts[token] > 0) & (counts_before[before] > 0)
+        own = (seen - np.where(seen > 0, self.pair_discounts[np.minimum(seen, 3)], 0))[pair] / np.maximum(total[before], 1)
+        known = (counts[token] > 0) & (total[before] > 0)
         return np.log10(np.where(known, own, 0) + left[before] * single[token]), counts[token]
 
 
@@ -113,10 +110,7 @@ def learn_corpus(documents: DataFrame) -> CorpusModel:
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         keys, n = keys[first], np.add.reduceat(n, first)
         words, kinds = np.unique(keys >> HALF, return_counts=True)
-        often = n > 1
-        row = {"kinds_first": int(words[0]), "kinds": store(folder, words, kinds), "pairs_first": 0, "pairs": "", "different": len(keys)}
-        if often.any():
-            row |= {"pairs_first": int(keys[often][:1].view(np.int64)[0]), "pairs": store(folder, keys[often], n[often])}
+        row = {"kinds_first": int(words[0]), "kinds": store(folder, words, kinds), "pairs_first": int(keys[:1].view(np.int64)[0]), "pairs": store(folder, keys, n), "different": len(keys)}
         row |= {f"pairs_{i}": int((n == i).sum()) for i in (1, 2, 3, 4)} | {f"kinds_{i}": int((kinds == i).sum()) for i in (1, 2, 3, 4)} | {"kinds_more": int((kinds > 2).sum())}
         return pd.DataFrame([row])
 
@@ -128,7 +122,7 @@ def learn_corpus(documents: DataFrame) -> CorpusModel:
     schema = ", ".join(["kinds_first long, kinds string, pairs_first long, pairs string, different long", *(f"{x} long" for x in sizes), "kinds_more long"])
     shard = texts.mapInArrow(paired, "shard int, pairs binary, n binary").groupBy("shard").applyInPandas(summed, schema).toPandas()
     sums = {x: int(shard[x].sum()) for x in [*sizes, "different", "kinds_more"]}
-    paths = [x for x in shard["pairs"] if x]
+    paths = shard["pairs"].tolist()
 
     def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,15 +130,15 @@ def learn_corpus(documents: DataFrame) -> CorpusModel:
                 pairs, n = mapped(path, 2)
                 n = n.astype(np.int64)
                 last, of = np.unique(pairs & np.uint64((1 << 32) - 1), return_inverse=True)
-                yield pa.record_batch({"last": last.view(np.int64)} | {k: np.bincount(of, v).astype(np.int64) for k, v in (("total", n), ("twos", n == 2), ("more", n > 2))})
+                yield pa.record_batch({"last": last.view(np.int64)} | {k: np.bincount(of, v).astype(np.int64) for k, v in (("total", n), ("ones", n == 1), ("twos", n == 2), ("more", n > 2))})
 
     listed = spark.createDataFrame([(x,) for x in paths], "path string").repartition(max(1, min(len(paths), len(starts) // 4)))
-    contexts = listed.mapInArrow(by_context, "last long, total long, twos long, more long").groupBy("last").agg(*(F.sum(c).alias(c) for c in ("total", "twos", "more")))
+    contexts = listed.mapInArrow(by_context, "last long, total long, ones long, twos long, more long").groupBy("last").agg(*(F.sum(c).alias(c) for c in ("total", "ones", "twos", "more")))
     kind_discounts = modified_discounts([sums[f"kinds_{i}"] for i in (1, 2, 3, 4)])
     return CorpusModel(
-        tokens=total[0], different=total[1], texts=texts.count(), words=sorted_files(words, folder),
+        tokens=total[0], different=total[1], words=sorted_files(words, folder),
         kinds=SortedFiles.of(list(zip(shard["kinds_first"], shard["kinds"], strict=True)), 2),
-        pairs=SortedFiles.of([x for x in zip(shard["pairs_first"], shard["pairs"], strict=True) if x[1]], 2), contexts=sorted_files(contexts, folder),
+        pairs=SortedFiles.of(list(zip(shard["pairs_first"], shard["pairs"], strict=True)), 2), contexts=sorted_files(contexts, folder),
         different_pairs=sums["different"], pair_discounts=modified_discounts([sums[f"pairs_{i}"] for i in (1, 2, 3, 4)]), kind_discounts=kind_discounts,
         unknown=float(kind_discounts[1:] @ [sums["kinds_1"], sums["kinds_2"], sums["kinds_more"]]) / sums["different"] if sums["different"] else 1.0,
     )

@@ -5,8 +5,11 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from soundgrid.llm.arrays import text_bytes, word_hashes
 from soundgrid.llm.byte_pairs import count_tokens
 from soundgrid.llm.decontamination import find_leaks
 from soundgrid.llm.language import identify_language, train_language_models
@@ -101,11 +104,6 @@ def test_scores_against_plain_counts(spark):
 
 
 def test_probabilities_after_each_word_sum_to_one(spark):
-    import numpy as np
-
-    from soundgrid.llm.arrays import text_bytes, word_hashes
-    import pyarrow as pa
-
     model = learn_corpus(documents(spark, ["a b a b c", "a b d", "c a b", "a c e"]))
     words = word_hashes(*text_bytes(pa.array(["a b c d e unseen"])))[0]
     events = np.append(words, np.uint64(1 << 32))
@@ -113,6 +111,28 @@ def test_probabilities_after_each_word_sum_to_one(spark):
         assert math.isclose(sum(10 ** model.log10(events, np.full(len(events), last))[0]), 1, abs_tol=1e-9)
 
 
+def test_pairs_seen_once_count(spark):
+    texts = ["red car", "blue boat", "red boat now", "blue boat now", "red sky", "old sky"]
+    pairs = Counter(p for t in texts for p in zip(["<", *t.split()], [*t.split(), ">"], strict=True))
+    sizes = [max(1, list(pairs.values()).count(i)) for i in (1, 2, 3, 4)]
+    taken = [i - (i + 1) * sizes[0] / (sizes[0] + 2 * sizes[1]) * sizes[i] / sizes[i - 1] for i in (1, 2, 3)]
+    taken = [0, *(min(max(d, 0.05 * i), 0.95 * i) for i, d in enumerate(taken, 1))]
+    kinds = Counter(w for _, w in pairs)
+    groups = [max(1, list(kinds.values()).count(i)) for i in (1, 2, 3, 4)]
+    less = min(max(1 - 2 * groups[0] / (groups[0] + 2 * groups[1]) * groups[1] / groups[0], 0.05), 0.95)
+    single = (kinds["car"] - less) / len(pairs)
+
+    def after(last, word):
+        own = {w: n for (a, w), n in pairs.items() if a == last}
+        left = sum(taken[min(n, 3)] for n in own.values())
+        return (own.get(word, 0) - taken[min(own.get(word, 0), 3)] + left * single) / sum(own.values())
+
+    model = learn_corpus(documents(spark, texts))
+    for last in ("red", "blue", "old"):
+        tokens = word_hashes(*text_bytes(pa.array([f"{last} car"])))[0]
+        assert math.isclose(10 ** model.log10(tokens[1:], tokens[:1])[0][0], after(last, "car"), rel_tol=1e-9)
+
+
 def test_empty_tables(spark):
     none = documents(spark).limit(0)
     for result in (without_repeats(none), similar_groups(none), find_leaks(none, spark.createDataFrame([], "item_id long, text string")), scan_licenses(none), score_texts(none, learn_corpus(none))):

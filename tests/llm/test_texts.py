@@ -13,7 +13,7 @@ from soundgrid.llm.arrays import text_bytes, word_hashes
 from soundgrid.llm.byte_pairs import count_tokens
 from soundgrid.llm.decontamination import find_leaks
 from soundgrid.llm.language import identify_language, train_language_models
-from soundgrid.llm.licenses import scan_licenses
+from soundgrid.llm.licenses import TEMPLATES, scan_licenses
 from soundgrid.llm.packing import pack_documents
 from soundgrid.llm.repeats import without_repeats
 from soundgrid.llm.scoring import learn_corpus, score_texts
@@ -142,9 +142,23 @@ def test_empty_tables(spark):
 def test_notices_of_other_templates(spark):
     # Made-up terms of 21 words, of which two may differ.
     terms = "Everyone may sing these songs in any hall at any time provided that the singer names the poet aloud and clearly"
-    texts = ["So: " + terms.replace("songs", "hymns"), terms.replace("songs", "hymns").replace("hall", "barn"), "Everyone may sing", terms]
+    one, two = terms.replace("songs", "hymns"), terms.replace("songs", "hymns").replace("hall", "barn")
+    texts = ["So: " + one, two.replace("poet", "bard"), "Everyone may sing", terms, two, "Now: " + terms.replace("Everyone", "Anyone").replace("aloud ", "")]
     found = scan_licenses(documents(spark, texts), [("Song-1.0", terms)]).collect()
-    assert sorted((r["doc_id"], r["position"], r["changes"]) for r in found) == [(1, 4, ["-songs", "+hymns"]), (10, 0, [])]
+    assert sorted((r["doc_id"], r["position"], r["changes"]) for r in found) == [
+        (1, 4, ["-songs", "+hymns"]), (10, 0, []), (13, 0, ["-songs", "+hymns", "-hall", "+barn"]), (16, 5, ["-everyone", "+anyone", "-aloud"]),
+    ]
+
+
+def test_notices_of_other_versions_and_names(spark):
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version."
+    )
+    short = "This program is licensed under the GNU General Public License, version 3."
+    texts = [header, header.replace("3", "2"), header.replace("GNU", "GNU Lesser"), header.replace("General", "Affero General"), short, short.replace("3", "4"), short.replace("program", "work").replace("GNU", "GNU Affero")]
+    found = scan_licenses(documents(spark, texts), [t for t in TEMPLATES if t[0] == "GPL-3.0"]).collect()
+    assert sorted((r["doc_id"], r["license"], r["changes"]) for r in found) == [(1, "GPL-3.0", []), (13, "GPL-3.0", ["-work", "+program"])]
 
 
 def test_rows_without_or_with_repeated_ids(spark):

@@ -3,12 +3,14 @@
 Equal strings of the given length hold the same rarest-looking short string (the one whose hash is smallest) at the same
 place. With half of what surrounds it, on the side that has more, it is the key of the string. Only strings whose key
 occurs again need to be compared. They are dealt by key, copies within a slice of texts as one, and in each share a suffix
-array brings equal strings side by side.
+array brings equal strings side by side. A frequent line gives one key to strings of very many texts; these are dealt one by
+one, by a digest of the whole string, so that only equal ones meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,7 @@ from soundgrid.llm.stored_numbers import SortedFiles, by_shard, new_folder, shar
 
 ANCHOR = 32
 SLICE = 1 << 20
+FREQUENT = 1000
 PLACE = np.uint64((1 << 28) - 1)
 
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -62,7 +65,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def _again(texts: DataFrame, length: int) -> SortedFiles:
-    """Keys that stand in more than one place."""
+    """Keys that stand in more than one place, and in how many."""
     spark = texts.sparkSession
     starts, folder = shard_starts(spark), new_folder(spark, "repeats")
 
@@ -74,8 +77,8 @@ def _again(texts: DataFrame, length: int) -> SortedFiles:
 
     def summed(shard: pd.DataFrame) -> pd.DataFrame:
         keys, n = np.unique(np.frombuffer(b"".join(shard["keys"]), np.uint64), return_counts=True)
-        keys = keys[n > 1]
-        return pd.DataFrame([(int(keys[:1].view(np.int64)[0]), store(folder, keys, np.ones(len(keys), np.int64)))] if len(keys) else [], columns=["first", "path"])
+        keys, n = keys[n > 1], n[n > 1]
+        return pd.DataFrame([(int(keys[:1].view(np.int64)[0]), store(folder, keys, n.astype(np.int64)))] if len(keys) else [], columns=["first", "path"])
 
     return SortedFiles.of(texts.mapInArrow(found, "shard int, keys binary").groupBy("shard").applyInPandas(summed, "first long, path string").collect(), 2)
 
@@ -157,6 +160,40 @@ def _copies(code: np.ndarray, docs: np.ndarray, start: np.ndarray) -> np.ndarray
     return (docs != docs[first]) | (start != start[first])
 
 
+def dealt_strings(part: pa.RecordBatch, again: SortedFiles, length: int, shards: int) -> pa.RecordBatch:
+    """The strings of some texts (doc_id, text) whose key occurs again, and the share in which each is compared.
+
+    Neighbouring strings with one key go as one; those with a frequent key singly, as digests. A copy of a string in the
+    same texts is known to repeat, so only its place goes on, to any share.
+    """
+    data, offsets = text_bytes(part["text"])
+    first, last, row, keys = anchors(data, offsets, length)
+    known, of = np.unique(keys, return_inverse=True)
+    places = again.find(known)[0][of]
+    kept = places > 0
+    first, last, row, keys, frequent = first[kept], last[kept], row[kept], keys[kept], places[kept] > FREQUENT
+    whole, ids = data.tobytes(), part["doc_id"].to_numpy()
+    strings = pa.array([whole[a : b + length] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary())
+    copy = _copies(strings.dictionary_encode().indices.to_numpy(), ids[row], first - offsets[row])
+    single = frequent & ~copy
+    strings = pc.if_else(pa.array(copy), pa.scalar(None, pa.binary()), strings)
+    if single.any():
+        sizes = (last - first + 1)[single]
+        at = np.repeat(first[single] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        digests = [blake2b(whole[a : a + length], digest_size=16).digest() for a in at.tolist()]
+        rows = np.repeat(row[single], sizes)
+        coded = pa.array(digests, pa.binary())
+        again_here = _copies(coded.dictionary_encode().indices.to_numpy(), ids[rows], at - offsets[rows])
+        strings = pa.concat_arrays([strings.filter(pa.array(~single)), pc.if_else(pa.array(again_here), pa.scalar(None, pa.binary()), coded)])
+        first, last, row = (np.concatenate([x[~single], y]) for x, y in ((first, at), (last, at), (row, rows)))
+        keys, copy = np.concatenate([keys[~single], np.frombuffer(b"".join(digests), np.uint64)[::2]]), np.concatenate([copy[~single], again_here])
+    docs, start = ids[row], first - offsets[row]
+    return pa.record_batch({
+        "shard": np.where(copy, docs % shards, (keys % np.uint64(shards)).astype(np.int64)).astype(np.int32), "doc_id": docs, "start": start,
+        "end": start + last - first + length, "string": strings,
+    })
+
+
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """Stretches covered by strings of ``length`` bytes that start earlier as well: doc_id, start, end (may overlap).
 
@@ -169,19 +206,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE):
-                data, offsets = text_bytes(part["text"])
-                first, last, row, keys = anchors(data, offsets, length)
-                known, of = np.unique(keys, return_inverse=True)
-                kept = again.value.find(known)[0][of] > 0
-                first, last, row, keys = first[kept], last[kept], row[kept], keys[kept]
-                whole, docs, start = data.tobytes(), part["doc_id"].to_numpy()[row], first - offsets[row]
-                strings = pa.array([whole[a : b + length] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary())
-                # A copy of a string in the same slice is known to repeat, so only its place goes on, to any share.
-                copy = _copies(strings.dictionary_encode().indices.to_numpy(), docs, start)
-                yield pa.record_batch({
-                    "shard": np.where(copy, docs % shards, (keys % np.uint64(shards)).astype(np.int64)).astype(np.int32), "doc_id": docs, "start": start,
-                    "end": start + last - first + length, "string": pc.if_else(pa.array(copy), pa.scalar(None, pa.binary()), strings),
-                })
+                yield dealt_strings(part, again.value, length, shards)
 
     def repeats(table: pa.Table) -> pa.Table:
         """The stretches of a share that stand in it before. Equal strings are sorted as one, by their first place."""
@@ -196,8 +221,13 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
         found = [tuple(c.to_numpy() for c in known.columns), (docs[copy], at[copy], end[copy])]
         first = np.empty(len(strings), np.int64)
         first[code[~copy]] = np.flatnonzero(~copy)
-        sizes = np.array([len(x) for x in strings])
+        # Digests only tell whether whole strings are equal, which is known by now.
+        long = np.array([len(x) >= length for x in strings])
+        first, strings = first[long], [x for x in strings if len(x) >= length]
+        sizes = np.array([len(x) for x in strings], np.int64)
 
+        if not len(strings):
+            return pa.table(dict(zip(("doc_id", "start", "end"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
         text, ends = np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes)
         begins = ends - sizes
         order = suffix_order(text, begins, ends - length + 1, length)

@@ -15,7 +15,7 @@ from soundgrid.llm.decontamination import find_leaks
 from soundgrid.llm.language import identify_language, train_language_models
 from soundgrid.llm.licenses import TEMPLATES, scan_licenses
 from soundgrid.llm.packing import pack_documents
-from soundgrid.llm.repeats import without_repeats
+from soundgrid.llm.repeats import _again, dealt_strings, without_repeats
 from soundgrid.llm.scoring import learn_corpus, score_texts
 from soundgrid.llm.similar import similar_groups
 from tests.llm.rows import PASSAGE, TEXTS, collected, documents, prose
@@ -42,6 +42,24 @@ def test_repeats_are_cut_byte_for_byte(spark):
         assert [tuple(s) for s in row["spans"]] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
 
 
+def test_strings_around_a_frequent_line_are_spread(spark):
+    line = prose(60, 20)[:90]
+    texts = [f"{prose(30, 100 + i % 1400)[:150]}{line}{prose(30, 5000 + i % 1400)[:150]}" for i in range(1500)]
+    docs = documents(spark, texts).select("doc_id", "text")
+    part = pa.record_batch({"doc_id": pa.array(range(1500), pa.int64()), "text": texts})
+    dealt = dealt_strings(part, _again(docs.select("text"), 100), 100, 64)
+    assert max(Counter(dealt["shard"].to_pylist()).values()) < dealt.num_rows / 16
+
+    seen, found = set(), collected(without_repeats(docs))
+    for i, text in enumerate(texts):
+        data, gone = text.encode(), set()
+        for start in range(len(data) - 99):
+            if data[start : start + 100] in seen:
+                gone.update(range(start, start + 100))
+            seen.add(data[start : start + 100])
+        assert bytes(found[i * 3 + 1]["kept"]) == bytes(x for k, x in enumerate(data) if k not in gone)
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_similar_groups_equal_all_pairs(spark, words, percent):
     near = [prose(120, 7).split() for _ in range(40)]

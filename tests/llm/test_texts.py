@@ -168,6 +168,17 @@ def test_notices_of_other_templates(spark):
     ]
 
 
+def test_notices_of_common_licenses(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or any later version."
+    texts = [
+        gnu.format("program", "General Public License", "2"), gnu.format("library", "Lesser General Public License", "2.1"), gnu.format("program", "Lesser General Public License", "3"),
+        gnu.format("program", "Affero General Public License", "3"), gnu.format("program", "General Public License", "3"), "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "All rights reserved.",
+    ]
+    found = sorted((r["doc_id"], r["license"]) for r in scan_licenses(documents(spark, texts)).collect())
+    assert found == [(1, "GPL-2.0"), (4, "LGPL-2.1"), (7, "LGPL-3.0"), (10, "AGPL-3.0"), (13, "GPL-3.0"), (16, "CC-BY-SA-4.0")]
+
+
 def test_notices_of_other_versions_and_names(spark):
     header = (
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "

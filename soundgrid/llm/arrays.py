@@ -25,6 +25,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bytes_[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def blanks(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a blank: 0x20 or 0x09 to 0x0D."""
+    return _BLANK[data]
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with about ``most`` bytes of text each, one row at least."""
     _, offsets = text_bytes(batch[column])

@@ -19,6 +19,7 @@ from soundgrid.llm.packing import pack_documents
 from soundgrid.llm.repeats import without_repeats
 from soundgrid.llm.scoring import learn_corpus, score_texts
 from soundgrid.llm.similar import similar_groups
+from soundgrid.llm.simhash import near_duplicates
 from soundgrid.llm.vector_search import nearest_by_inner_product
 
 
@@ -84,3 +85,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors by inner product of every vector whose id is divisible by 20."""
     vectors = spark.read.parquet(posixpath.join(data_dir, "embeddings.parquet"))
     return nearest_by_inner_product(vectors, F.col("vec_id") % 20 == 0)
+
+
+def documents_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints of four-word n-grams are near each other."""
+    return near_duplicates(read_documents(spark, data_dir), words=4)

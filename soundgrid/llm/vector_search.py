@@ -6,22 +6,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEGMENTS = (2, 8)
 NEAREST = "number long, query_id long, vec_id long, score long"
 
 
-def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
-    """Keep (vec_id, v): every component x as floor(scale * x), a whole number held as double.
+def whole_vectors(vectors: DataFrame, scale: int, *others: Column) -> DataFrame:
+    """Keep (vec_id, v) and ``others``: every component x as floor(scale * x), a whole number held as double.
 
     Vectors that are null, empty or hold a null or non-finite component are left out.
     """
     x = F.col("embedding").cast("array<double>")
     finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
     kept = vectors.where(F.col("vec_id").isNotNull() & x.isNotNull() & (F.size(x) > 0) & F.coalesce(finite, F.lit(False)))
-    return kept.select(F.col("vec_id").cast("long"), F.transform(x, lambda c: F.floor(c * scale).cast("double")).alias("v"))
+    return kept.select(F.col("vec_id").cast("long"), F.transform(x, lambda c: F.floor(c * scale).cast("double")).alias("v"), *others)
 
 
 def _outline(x: np.ndarray, segments: int) -> np.ndarray:

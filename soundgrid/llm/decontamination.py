@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHORTEST = 40
+SHORT = 40  # items of fewer letters must be there letter for letter, as words of their own
 LEAKS = "doc_id long, item_id long, errors int, position long"
 
 
@@ -54,7 +54,7 @@ class Pattern:
 class _Items:
     def __init__(self, items: list[tuple[int, str]], letters_per_error: int):
         self.ids, self.texts = [i for i, _ in items], [t for _, t in items]
-        self.budgets = [len(t) // letters_per_error for t in self.texts]
+        self.budgets = [len(t) // letters_per_error if len(t) >= SHORT else 0 for t in self.texts]
         self.patterns: dict[int, Pattern] = {}
         found: dict[str, list[tuple[int, int]]] = {}
         for n, (text, budget) in enumerate(zip(self.texts, self.budgets, strict=True)):
@@ -73,6 +73,11 @@ class _Items:
             for n, start in places:
                 # Pieces of one match lie on diagonals that differ by no more than the budget.
                 budget, begin = self.budgets[n], end + 1 - size - start
+                if len(self.texts[n]) < SHORT:
+                    around = text[max(0, begin - 1) : begin] + text[end + 1 : end + 2]
+                    if n not in best and not any(map(str.isalnum, around)):
+                        best[n] = 0, end + 1
+                    continue
                 width = budget + 1
                 if (n, begin // width) in tried or best.get(n, (1,))[0] == 0:
                     continue
@@ -93,17 +98,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, letters_per_error: in
 
     An item is found where at most one letter in ``letters_per_error`` is inserted, dropped or changed; case and the
     kind of blanks don't count. ``errors`` and ``position`` (where the match ends in the plain text) are those of the best
-    match. Items of fewer than 40 letters are left out, as they say too little; so are nulls. An item given more than once
-    is reported under each id. Items are taken ``block`` at a time, and every block is compared with all documents.
+    match. Items of fewer than 40 letters must be there without errors and not within a word. Null and blank items are left
+    out. An item given more than once is reported under each id. Items are taken ``block`` at a time, and every block is
+    compared with all documents.
     """
     spark = documents.sparkSession
-    known = benchmark.where(F.length("text") >= SHORTEST).select(F.col("item_id").cast("long"), "text")
+    known = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     blocks = max(1, -(-known.count() // block))
-    rows = documents.where(F.length("text") >= SHORTEST // 2).select(F.col("doc_id").cast("long"), "text")
+    rows = documents.where(F.length("text") > 0).select(F.col("doc_id").cast("long"), "text")
     found = spark.createDataFrame([], LEAKS)
     for i in range(blocks):
         some = [(r["item_id"], plain(r["text"])) for r in known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()]
-        some = [x for x in some if len(x[1]) >= SHORTEST]
+        some = [x for x in some if x[1]]
         if not some:
             continue
         sent = spark.sparkContext.broadcast(some)

@@ -86,9 +86,9 @@ class _Plan:
                     return (a, *pair)
         return ()
 
-    def fill_exactly(self) -> None:
-        """Complete each length, longest first, by one, two or three pieces that fill its gap, as often as they last."""
-        for length in range(self.size, 0, -1):
+    def fill_exactly(self, least: int) -> None:
+        """Complete lengths down to ``least``, longest first, by one to three pieces that fill the gap, as often as they last."""
+        for length in range(self.size, least - 1, -1):
             while self.left[length]:
                 left, gap = self.left.copy(), self.size - length
                 left[length] -= 1
@@ -128,11 +128,19 @@ class _Plan:
 
 
 def packing_plan(counts: dict[int, int], size: int) -> tuple[np.ndarray, int]:
-    """Blocks (length, first number, how many, first sequence, offset) by length and number, and how many sequences."""
-    plan = _Plan(counts, size)
-    plan.fill_exactly()
-    plan.fit_best()
-    return np.array(sorted(plan.blocks), np.int64).reshape(-1, 5), plan.sequences
+    """Blocks (length, first number, how many, first sequence, offset) by length and number, and how many sequences.
+
+    Filling middle lengths exactly can take the short pieces that longer ones need later. How far down it pays depends on
+    the lengths, so several limits are tried, which takes little time for counts, and the plan with the fewest sequences is kept.
+    """
+    plans = []
+    for least in (1, size // 2, size * 5 // 8, size * 3 // 4, size * 7 // 8, size):
+        plan = _Plan(counts, size)
+        plan.fill_exactly(max(1, least))
+        plan.fit_best()
+        plans.append(plan)
+    best = min(plans, key=lambda plan: plan.sequences)
+    return np.array(sorted(best.blocks), np.int64).reshape(-1, 5), best.sequences
 
 
 def pack(pieces: DataFrame, size: int = 1024) -> DataFrame:

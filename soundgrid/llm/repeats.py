@@ -2,7 +2,7 @@
 
 Equal strings of the given length hold the same rarest-looking short string (the one whose hash is smallest) at the same
 place. With half of what surrounds it, on the side that has more, it is the key of the string. Only strings whose key
-occurs again need to be compared. They are dealt by key, copies within a slice of texts as one, and in each share a suffix
+occurs again need to be compared. Copies of a whole text repeat as a whole and take no part. They are dealt by key, copies within a slice of texts as one, and in each share a suffix
 array brings equal strings side by side. A frequent line gives one key to strings of very many texts; these are dealt one by
 one, by a digest of the whole string, so that only equal ones meet.
 """
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundgrid.llm.arrays import mixed, slices, text_bytes
-from soundgrid.llm.stored_numbers import SortedFiles, by_shard, new_folder, shard_starts, store
+from soundgrid.llm.stored_numbers import SortedFiles, by_shard, new_folder, shard_starts, sorted_files, store
+from soundgrid.session import materialize
 
 ANCHOR = 32
 SLICE = 1 << 20
@@ -64,13 +65,31 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return first, np.flatnonzero(last), row[first], keys
 
 
-def _again(texts: DataFrame, length: int) -> SortedFiles:
-    """Keys that stand in more than one place, and in how many."""
+def _copied_texts(texts: DataFrame) -> SortedFiles:
+    """Digests (hash, check) of texts that occur under several ids, and the smallest of these."""
+    several = texts.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return sorted_files(materialize(several.drop("last")), new_folder(texts.sparkSession, "copied-texts"))
+
+
+def _is_copy(batch: pa.RecordBatch, copied: SortedFiles) -> np.ndarray:
+    """Whether the text of each row also stands under a smaller id."""
+    hashes, check, ids = (batch[c].to_numpy() for c in ("hash", "check", "doc_id"))
+    order = np.argsort(hashes.view(np.uint64))
+    found, first = copied.find(hashes.view(np.uint64)[order])
+    copy = np.empty(len(ids), bool)
+    copy[order] = (found == check[order]) & (first < ids[order])
+    return copy
+
+
+def _again(texts: DataFrame, length: int, copied: SortedFiles | None = None) -> SortedFiles:
+    """Keys that stand in more than one place, and in how many; copies of whole texts aside, where these are given."""
     spark = texts.sparkSession
     starts, folder = shard_starts(spark), new_folder(spark, "repeats")
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if copied:
+                batch = batch.filter(pa.array(~_is_copy(batch, copied)))
             keys = np.sort(np.concatenate([anchors(*text_bytes(part["text"]), length)[3] for part in slices(batch, "text", SLICE)] or [np.empty(0, np.uint64)]))
             full = by_shard(keys, starts)
             yield pa.record_batch({"shard": pa.array([i for i, _, _ in full], pa.int32()), "keys": pa.array([keys[a:b].tobytes() for _, a, b in full], pa.binary())})
@@ -200,13 +219,20 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     Earlier is in a text with a smaller doc_id, or further left in the same text.
     """
     texts = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length)).select(F.col("doc_id").cast("long"), "text")
+    texts = texts.withColumns({"hash": F.xxhash64("text"), "check": F.xxhash64("text", F.lit(1))})
     spark = documents.sparkSession
-    again, shards = spark.sparkContext.broadcast(_again(texts.select("text"), length)), 4 * len(shard_starts(spark))
+    copied = _copied_texts(texts)
+    again, shards = spark.sparkContext.broadcast((_again(texts, length, copied), copied)), 4 * len(shard_starts(spark))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, copied = again.value
         for batch in batches:
-            for part in slices(batch, "text", SLICE):
-                yield dealt_strings(part, again.value, length, shards)
+            copy = _is_copy(batch, copied)
+            ids, sizes = batch["doc_id"].to_numpy()[copy], np.diff(text_bytes(batch["text"])[1])[copy]
+            none = pa.nulls(len(ids), pa.binary())
+            yield pa.record_batch({"shard": (ids % shards).astype(np.int32), "doc_id": ids, "start": np.zeros(len(ids), np.int64), "end": sizes, "string": none})
+            for part in slices(batch.filter(pa.array(~copy)), "text", SLICE):
+                yield dealt_strings(part, keys, length, shards)
 
     def repeats(table: pa.Table) -> pa.Table:
         """The stretches of a share that stand in it before. Equal strings are sorted as one, by their first place."""
@@ -253,6 +279,31 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(repeats, "doc_id long, start long, end long")
 
 
+def _merged(spans: list[dict] | None) -> list[dict]:
+    """Stretches in order, those that touch or overlap as one."""
+    merged: list[dict] = []
+    for start, end in sorted((x["start"], x["end"]) for x in spans or []):
+        if merged and start <= merged[-1]["end"]:
+            merged[-1]["end"] = max(end, merged[-1]["end"])
+        else:
+            merged.append({"start": start, "end": end})
+    return merged
+
+
+def _without(data: bytes, removed: list[dict]) -> bytes:
+    edges = [0, *(x for span in removed for x in (span["start"], span["end"])), len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
+def _with_spans(documents: DataFrame, length: int) -> tuple[DataFrame, str]:
+    """``documents`` with the repeated stretches of each text (null if there are none), in a column of a new name."""
+    name = "spans"
+    while name in documents.columns:
+        name += "_"
+    spans = repeated_spans(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
+    return documents.join(spans, documents["doc_id"] == spans["doc_id"], "left").select(*(documents[c] for c in documents.columns), name), name
+
+
 def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """Every text of ``documents`` without its repeated passages: doc_id, n_bytes, kept (bytes), spans.
 
@@ -260,24 +311,32 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     doc_id, or further left), judged on the texts as given. spans has the removed stretches, (start, end) in bytes. Matches
     do not cross texts. A null text counts as empty. Rows without doc_id have no place in that order: they stay as they are.
     """
-    spans = repeated_spans(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(spans, "doc_id", "left")
+    rows, _ = _with_spans(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             sizes, kept, spans = [], [], []
-            for text, found in zip(batch["text"], batch["found"].to_pylist(), strict=True):
-                data, at, parts, removed = (text.as_py() or "").encode(), 0, [], []
-                for start, end in sorted((x["start"], x["end"]) for x in found or []):
-                    if removed and start <= removed[-1]["end"]:
-                        removed[-1]["end"] = max(end, removed[-1]["end"])
-                    else:
-                        removed.append({"start": start, "end": end})
-                for x in removed:
-                    parts.append(data[at : x["start"]])
-                    at = x["end"]
-                sizes.append(len(data)), kept.append(b"".join([*parts, data[at:]])), spans.append(removed)
+            for text, found in zip(batch["text"], batch["spans"].to_pylist(), strict=True):
+                data, removed = (text.as_py() or "").encode(), _merged(found)
+                sizes.append(len(data)), kept.append(_without(data, removed)), spans.append(removed)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": pa.array(sizes, pa.int64()), "kept": pa.array(kept, pa.binary()), "spans": pa.array(spans, pair)})
 
     return rows.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
+
+
+def cut_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
+    """``documents`` with all their columns, ``text`` without the passages that ``without_repeats`` removes.
+
+    Of a character that is cut in two, the rest goes as well. Texts without repeats, empty and null ones included, stay as they
+    are; a document of which nothing is left goes.
+    """
+
+    @F.arrow_udf("string")
+    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(text, spans.to_pylist(), strict=True)
+        return pa.array([_without(x.as_py().encode(), _merged(found)).decode(errors="ignore") if found else x.as_py() for x, found in rows], pa.string())
+
+    rows, spans = _with_spans(documents, length)
+    left = rows.withColumn("text", cut("text", spans)).where(F.col(spans).isNull() | (F.col("text") != ""))
+    return left.select(documents.columns)

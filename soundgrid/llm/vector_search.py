@@ -6,10 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENTS = (2, 8)
+from soundgrid.llm.vector_files import read_rows, same_size, stored_rows
+
+SEGMENTS = (8, 32)
+QUERIES = 256
 NEAREST = "number long, query_id long, vec_id long, score long"
 
 
@@ -37,76 +40,60 @@ def _outline(x: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(parts, axis=1)
 
 
-class _Best:
-    """The k best candidates so far of every query of one dimension."""
-
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
-        self.ids, self.queries, self.k = ids, queries, k
-        self.outlines = [_outline(queries, s) for s in SEGMENTS]
-        self.slack = 1e-9 * np.linalg.norm(queries, axis=1)
-        self.least = np.full(len(ids), -np.inf)
-        self.found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-
-    def add(self, ids: np.ndarray, x: np.ndarray) -> None:
-        norms = np.linalg.norm(x, axis=1)
-        q, c = np.arange(len(self.ids)), np.arange(len(ids))
-        open_ = self.ids[:, None] != ids
-        for outline, segments in zip(self.outlines, SEGMENTS, strict=True):
-            most = outline[q] @ _outline(x[c], segments).T + np.outer(self.slack[q], norms[c])
-            open_ &= most >= self.least[q, None]
-            rows, columns = open_.any(axis=1), open_.any(axis=0)
-            q, c, open_ = q[rows], c[columns], open_[rows][:, columns]
-        # Whole numbers: the products are exact in any order of adding.
-        scores = self.queries[q] @ x[c].T
-        i, j = np.nonzero(open_ & (scores >= self.least[q, None]))
-        q, c, score = q[i], c[j], scores[i, j]
-        q, c, score = (np.concatenate(x) for x in zip(self.found, (q, ids[c], score), strict=True))
-        order = np.lexsort((c, -score, q))
-        q, c, score = q[order], c[order], score[order]
-        place = np.arange(len(q)) - np.searchsorted(q, q)
-        kept = place < self.k
-        self.found = (q[kept], c[kept], score[kept])
-        full = place == self.k - 1
-        self.least[q[full]] = score[full]
-
-
-def _nearest(batches: Iterator[pa.RecordBatch], numbers: np.ndarray, ids: np.ndarray, queries: list[np.ndarray], k: int) -> Iterator[pa.RecordBatch]:
-    sizes = np.array([len(q) for q in queries])
-    best = {d: (numbers[sizes == d], _Best(ids[sizes == d], np.stack([q for q in queries if len(q) == d]), k)) for d in set(sizes.tolist())}
-    step = max(64, 1_000_000 // len(queries))
-    for batch in batches:
-        lists = batch["v"]
-        length = np.diff(np.asarray(lists.offsets))
-        for d, (_, b) in best.items():
-            rows = np.flatnonzero(length == d)
-            for i in range(0, len(rows), step):
-                some = batch.take(pa.array(rows[i : i + step]))
-                b.add(np.asarray(some["vec_id"]), np.asarray(some["v"].flatten()).reshape(-1, d))
-    for number, b in best.values():
-        q, c, score = b.found
-        yield pa.record_batch({"number": number[q], "query_id": b.ids[q], "vec_id": c, "score": score.astype(np.int64)})
-
-
-def nearest_by_inner_product(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, block: int = 4096) -> DataFrame:
+def _best(queries: np.ndarray, x: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of queries and rows of ``x`` that may be among the ``k`` best of a query, and their inner products.
+
+    The rows whose outlines are best give every query a score to reach. From coarse to fine, outlines then leave out rows
+    that cannot reach it, and exact products decide.
+    """
+    slack = 1e-9 * np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(x, axis=1))
+    outlines = [(_outline(queries, s), _outline(x, s)) for s in SEGMENTS]
+    q, c = np.arange(len(queries)), np.arange(len(x))
+    least = np.full(len(queries), -np.inf)
+    if len(x) > 4 * k:
+        guess = np.where(allowed, outlines[-1][0] @ outlines[-1][1].T, -np.inf)
+        first = np.argpartition(-guess, 2 * k, axis=1)[:, : 2 * k]
+        tried = np.where(np.take_along_axis(allowed, first, axis=1), np.einsum("qd,qkd->qk", queries, x[first]), -np.inf)
+        least = -np.partition(-tried, k - 1, axis=1)[:, k - 1]
+    open_ = allowed
+    for of_queries, of_rows in outlines:
+        open_ = open_ & (of_queries[q] @ of_rows[c].T + slack[np.ix_(q, c)] >= least[q, None])
+        rows, columns = open_.any(axis=1), open_.any(axis=0)
+        q, c, open_ = q[rows], c[columns], open_[rows][:, columns]
+    # Whole numbers: the products are exact in any order of adding.
+    scores = queries[q] @ x[c].T
+    i, j = np.nonzero(open_ & (scores >= least[q, None]))
+    return q[i], c[j], scores[i, j]
+
+
+def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query row: query_id, rank from 1, vec_id, score.
 
     ``vectors`` has vec_id and embedding; ``is_query`` is the condition that picks the queries. Scores are exact whole
     numbers of the scaled and floored components (while below 2^53); ties go to the smaller vec_id. A vector is never
-    its own neighbour, and only vectors of the same dimension are compared. Queries are taken ``block`` at a time, so
-    what each task holds is bounded; every block is compared with all vectors.
+    its own neighbour, and only vectors of the same dimension are compared. Queries are stored in small files, which every
+    task reads one after the other and compares with its own vectors.
     """
-    spark: SparkSession = vectors.sparkSession
     whole = whole_vectors(vectors, scale)
-    queries = whole.where(is_query)
-    blocks = max(1, -(-queries.count() // block))
-    found = None
-    for i in range(blocks):
-        some = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).toPandas().sort_values("vec_id", kind="stable")
-        if len(some):
-            sent = spark.sparkContext.broadcast((np.arange(len(some)), some["vec_id"].to_numpy(np.int64), [np.asarray(v, float) for v in some["v"]]))
-            part = whole.mapInArrow(lambda batches, sent=sent: _nearest(batches, *sent.value, k), NEAREST)
-            found = part if found is None else found.union(part)
-    if found is None:
-        found = spark.createDataFrame([], NEAREST)
+    _, files = stored_rows(whole.where(is_query).withColumn("number", F.monotonically_increasing_id()))
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, x in same_size(batch):
+                ids = rows["vec_id"].to_numpy()
+                for path in files:
+                    for some, queries in read_rows(path, x.shape[1]):
+                        own = some["vec_id"].to_numpy()
+                        for i in range(0, len(own), QUERIES):
+                            part = slice(i, i + QUERIES)
+                            q, c, score = _best(queries[part], x, own[part, None] != ids, k)
+                            # Of equal scores the smaller id comes first.
+                            order = np.lexsort((ids[c], -score, q))
+                            q, c, score = q[order], c[order], score[order]
+                            kept = np.arange(len(q)) - np.searchsorted(q, q) < k
+                            q = q[kept]
+                            yield pa.record_batch({"number": some["number"].to_numpy()[part][q], "query_id": own[part][q], "vec_id": ids[c[kept]], "score": score[kept].astype(np.int64)})
+
     order = Window.partitionBy("query_id", "number").orderBy(F.desc("score"), "vec_id")
+    found = whole.mapInArrow(nearest, NEAREST)
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

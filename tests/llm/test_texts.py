@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -15,7 +16,7 @@ from soundgrid.llm.decontamination import find_leaks
 from soundgrid.llm.language import identify_language, train_language_models
 from soundgrid.llm.licenses import TEMPLATES, scan_licenses
 from soundgrid.llm.packing import pack_documents
-from soundgrid.llm.repeats import _again, dealt_strings, without_repeats
+from soundgrid.llm.repeats import _again, cut_repeats, dealt_strings, without_repeats
 from soundgrid.llm.scoring import learn_corpus, score_texts
 from soundgrid.llm.similar import similar_groups
 from tests.llm.rows import PASSAGE, TEXTS, collected, documents, prose
@@ -60,6 +61,34 @@ def test_strings_around_a_frequent_line_are_spread(spark):
         assert bytes(found[i * 3 + 1]["kept"]) == bytes(x for k, x in enumerate(data) if k not in gone)
 
 
+def test_cut_texts_keep_their_rows_and_characters(spark):
+    passage = prose(40, 40)
+    texts = [f"oneé{passage}è \ufffd", f"twoî{passage}ê", passage, None, "", "short \ufffd", f"\ufffd{prose(40, 1)}", f"{prose(40, 1)} \ufffd"]
+    rows = [(i, text, "rest", i, "kept") for i, text in enumerate(texts)] + [(None, passage, "rest", 9, "kept")]
+    cut = cut_repeats(spark.createDataFrame(rows, "doc_id long, text string, rest string, start int, spans string"))
+    assert cut.columns == ["doc_id", "text", "rest", "start", "spans"]
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == {0: texts[0], 1: "twoî", 3: None, 4: "", 5: texts[5], 6: texts[6], 7: " \ufffd", None: passage}
+
+
+def test_groups_of_copies_around_the_threshold(spark):
+    words = prose(200, 30).split()
+    texts = []
+    for i in range(400):
+        text, pick = list(words), random.Random(i)
+        for at in pick.sample(range(200), pick.choice([1, 3, 4])):
+            text[at] = f"new{i}"
+        texts.append(" ".join(text))
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(x & sets[b]) >= 90 * len(x | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    found = collected(similar_groups(documents(spark, texts), 3, 90))
+    assert [found[i * 3 + 1]["component_id"] for i in range(len(texts))] == [g * 3 + 1 for g in group]
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_similar_groups_equal_all_pairs(spark, words, percent):
     near = [prose(120, 7).split() for _ in range(40)]
@@ -86,6 +115,36 @@ def test_leaks_are_found_with_a_few_errors(spark):
     assert found == {1: (1, 0), 4: (1, 6), 19: (1, 0)}
 
 
+def plain_distance(item, text):
+    """Fewest errors of ``item`` within ``text``, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_leaks_equal_a_search_by_the_full_table(spark):
+    pick, items = random.Random(13), [(1, prose(7, 20)), (2, prose(14, 21)), (3, prose(30, 22)), (4, "ba do"), (5, "ki"), (6, " \t"), (7, "")]
+    texts = ["Ba  do.", "baba do", "ki!", "kiki lu", "x ki", "ki"]
+    for n in range(40):
+        letters = list(items[n % 3][1])
+        for _ in range(pick.randint(0, 1 + len(letters) // 14)):
+            letters[pick.randrange(len(letters))] = pick.choice(["", "#", "zz", "a"])
+        texts.append(f"{prose(3, n)} {''.join(letters)} {prose(4, n + 50)}")
+    found = {(r["doc_id"], r["item_id"]): r["errors"] for r in find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        text = " ".join(text.lower().split())
+        for n, item in items[:3]:
+            if (errors := plain_distance(item, text)) <= (len(item) // 16 if len(item) >= 40 else 0):
+                expected[i * 3 + 1, n] = errors
+        expected |= {(i * 3 + 1, n): 0 for n, item in items[3:5] if re.search(rf"(?<!\w){item}(?!\w)", text)}
+    assert found == expected and {item for _, item in found} == {1, 2, 3, 4, 5}
+
+
 def test_license_notices_and_their_changes(spark):
     texts = [
         "Intro. Released under the MIT License. More.", "Licensed under CC BY-NC 4.0.", "the license plate", None, "",

@@ -47,13 +47,23 @@ def test_packed_pieces_hold_all_tokens(spark, ids):
     assert pack_documents(documents(spark).limit(0), VOCABULARY).count() == 0
 
 
+def fewest_sequences(counts: dict[int, int], size: int) -> int:
+    """No packing takes fewer (Martello and Toth): for each limit, pieces from it on must fit beside those over half a sequence."""
+    bounds = []
+    for limit in range(1, size // 2 + 1):
+        alone = sum(n for x, n in counts.items() if x > size - limit)
+        large = {x: n for x, n in counts.items() if size // 2 < x <= size - limit}
+        rest = sum(x * n for x, n in counts.items() if limit <= x <= size // 2) - sum((size - x) * n for x, n in large.items())
+        bounds.append(alone + sum(large.values()) + max(0, -(-rest // size)))
+    return max(bounds)
+
+
 def test_plans_fill_gaps_exactly():
     assert packing_plan({60: 4, 40: 1, 20: 4, 10: 2, 30: 1}, 100)[1] == 5
     counts = dict(enumerate(np.random.default_rng(1).integers(0, 50, 100).tolist(), 1))
     blocks, sequences = packing_plan(counts, 100)
     assert {n: int(blocks[blocks[:, 0] == n, 2].sum()) for n in counts} == counts
-    least = max(sum(n * k for n, k in counts.items()) / 100, sum(k for n, k in counts.items() if n > 50))
-    assert sequences <= 1.01 * least + 1
+    assert sequences == fewest_sequences(counts, 100) == 1330
 
 
 def test_conversations_come_back(spark):
@@ -78,7 +88,7 @@ def test_nearest_vectors_equal_all_products(spark):
     odd = [(302, None), (303, [1.0, None]), (304, [float("nan")] * 7), (305, []), (320, [1.0, 2.0])]
     frame = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>").withColumn("score", F.lit(1))
     found = defaultdict(list)
-    for r in nearest_by_inner_product(frame, F.col("vec_id") % 20 == 0, k=5, block=6).orderBy("query_id", "rank").collect():
+    for r in nearest_by_inner_product(frame, F.col("vec_id") % 20 == 0, k=5).orderBy("query_id", "rank").collect():
         found[r["query_id"]].append((r["vec_id"], r["score"]))
     whole = {i: np.floor(64 * np.array(v)) for i, v in vectors}
     plain = {i: sorted(((j, int(whole[i] @ whole[j])) for j in whole if j != i), key=lambda x: (-x[1], x[0]))[:5] for i in whole if i % 20 == 0}

@@ -2,7 +2,7 @@
 
 Each set of n-grams is put in one order for all texts, rare ones first. Two sets that are similar enough then share an
 n-gram among their first few; only such pairs are compared, and only if their sizes, the places of the shared n-gram and
-the spread of the rest allow it.
+a sketch of both sets allow it.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundgrid.llm.arrays import mixed, slices, text_bytes, word_hashes
+from soundgrid.llm.groups import connected
 from soundgrid.llm.stored_numbers import SortedFiles, by_shard, new_folder, shard_starts, store
 from soundgrid.session import materialize
 
 COUNTED_BYTES = 16 << 20
-SPREAD = 64
-NEAR = 16
+SKETCH = 16  # words of 64 bits; each n-gram of a set turns one bit over
+NEAR = 4
 KEY_BYTES = 5  # of a hash, for counting; n-grams that share them count as one, which only changes the order
 
 
@@ -73,7 +74,7 @@ def _frequent(texts: DataFrame, words: int) -> SortedFiles:
 
 
 def _signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each text the size of its set, two sums that tell sets apart, its rare first n-grams, and its spread."""
+    """For each text the size of its set, two sums that tell sets apart, its rare first n-grams, and its sketch."""
     sent = texts.sparkSession.sparkContext.broadcast(_frequent(texts.select("text"), words))
     cut = np.uint64((1 << 64) - (1 << 8 * (8 - KEY_BYTES)))
 
@@ -95,21 +96,25 @@ def _signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 if len(full):
                     begins = np.searchsorted(row, full)
                     sums[0, full], sums[1, full] = np.add.reduceat(mixed(grams), begins), np.bitwise_xor.reduceat(mixed(~grams), begins)
-                spread = np.bincount(row * SPREAD + (grams >> np.uint64(58)).astype(np.int64), minlength=n * SPREAD)
+                sketch = np.zeros(n * SKETCH, np.uint64)
+                np.bitwise_xor.at(sketch, row * SKETCH + (grams >> np.uint64(60)).astype(np.int64), np.uint64(1) << (grams >> np.uint64(54) & np.uint64(63)))
                 yield pa.record_batch({
                     "doc_id": part["doc_id"], "size": size, "sum": sums[0].view(np.int64), "mix": sums[1].view(np.int64),
                     "first": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(place[kept]), pa.array(grams[order][kept].view(np.int64))], ["place", "gram"])),
-                    "spread": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * SPREAD, pa.int32()), pa.array(np.minimum(spread, (1 << 15) - 1), pa.int16())),
+                    "sketch": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * SKETCH, pa.int32()), pa.array(sketch.view(np.int64))),
                 })
 
-    return texts.mapInArrow(signed, "doc_id long, size long, sum long, mix long, first array<struct<place: long, gram: long>>, spread array<smallint>")
+    return texts.mapInArrow(signed, "doc_id long, size long, sum long, mix long, first array<struct<place: long, gram: long>>, sketch array<long>")
 
 
 def _likely(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sets with a common n-gram may be similar enough, by their sizes, its places, and their spread."""
+    """Whether two sets with a common n-gram may be similar enough, by their sizes, its places, and their sketches.
+
+    Two sketches differ in no more bits than there are n-grams in only one of the sets.
+    """
     sizes = a["size"] + b["size"]
     shared = F.least(a["size"] - a["place"], b["size"] - b["place"])
-    apart = F.aggregate(F.zip_with(a["spread"], b["spread"], lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    apart = F.aggregate(F.zip_with(a["sketch"], b["sketch"], lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     return (
         (100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
         & ((100 + percent) * shared >= percent * sizes)
@@ -124,12 +129,16 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 
 def _near(rows: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs among the sets with one n-gram that are next to each other by size."""
-    order = Window.partitionBy("gram").orderBy("set.size", "set.doc_id")
-    after = F.array(*(F.lead("set", k).over(order) for k in range(1, NEAR + 1)))
-    several = rows.select(F.col("set").alias("a"), after.alias("after")).where(F.col("after")[0].isNotNull())
-    likely = F.filter("after", lambda b: b.isNotNull() & _likely(F.col("a"), b, percent))
-    return _pairs(several.select("a", F.explode(likely).alias("b")))
+    """Likely pairs among the sets with one n-gram: neighbours by size, and each with those that have the fewest rarer ones.
+
+    Copies with many changes are often further from each other than from the text that they were made of, which has no
+    n-grams of its own and so the common one near its start.
+    """
+    sizes = Window.partitionBy("gram").orderBy("set.size", "set.doc_id")
+    places = Window.partitionBy("gram").orderBy("set.place", "set.doc_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    others = F.array(*(F.lead("set", k).over(sizes) for k in range(1, NEAR + 1)), *(F.nth_value("set", k).over(places) for k in range(1, NEAR + 1)))
+    likely = F.filter("others", lambda b: b.isNotNull() & (b["doc_id"] != F.col("a.doc_id")) & _likely(F.col("a"), b, percent))
+    return _pairs(rows.select(F.col("set").alias("a"), others.alias("others")).select("a", F.explode(likely).alias("b")))
 
 
 def _far(rows: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -158,21 +167,6 @@ def _links(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> Data
     return both.where((100 + percent) * common >= percent * (F.size("grams_a") + F.size("grams_b"))).select("a", "b")
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """The smallest id that each linked id reaches: id, component. ``links`` has pairs (a, b)."""
-    edges = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    found = materialize(edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component")).withColumnRenamed("a", "id"))
-    while True:
-        around = edges.join(found, edges["b"] == found["id"]).groupBy("a").agg(F.min("component").alias("near"))
-        nearer = found.join(around, found["id"] == around["a"]).select("id", "component", F.least("component", "near").alias("near"))
-        ahead = found.select(F.col("id").alias("near"), F.col("component").alias("next"))
-        new = materialize(nearer.join(ahead, "near").select("id", F.least("near", "next").alias("near"), "component"))
-        moved = new.where(F.col("near") < F.col("component")).limit(1).count()
-        found = new.select("id", F.col("near").alias("component"))
-        if not moved:
-            return found
-
-
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of similar texts among ``documents`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -187,8 +181,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     sets = signed.join(equal.select(F.col("same").alias("doc_id")).distinct(), "doc_id", "left_semi").where("size > 0")
     first = sets.select("doc_id", "size", F.inline("first"))
     shared = first.groupBy("gram").count().where("count > 1").select("gram")
-    rows = first.join(shared, "gram").join(sets.select("doc_id", "spread"), "doc_id")
-    rows = materialize(rows.select("gram", F.struct("doc_id", "size", "spread", "place").alias("set")))
+    rows = first.join(shared, "gram").join(sets.select("doc_id", "sketch"), "doc_id")
+    rows = materialize(rows.select("gram", F.struct("doc_id", "size", "sketch", "place").alias("set")))
     # Pairs next to each other connect most of a group of copies, so that few are left to be compared in full.
     near = materialize(_near(rows, percent))
     links = materialize(_links(texts, near, words, percent))

@@ -1,4 +1,8 @@
-"""Preparation of a training corpus: every stage reads what the one before it kept."""
+"""Preparation of a training corpus: every stage reads what the one before it kept.
+
+Documents are told apart by doc_id. The stages that drop whole documents name them by it, so the first of them, which keeps
+documents in a known language, leaves out rows without doc_id.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from soundgrid.llm.decontamination import find_leaks
 from soundgrid.llm.language import identify_language, train_language_models
 from soundgrid.llm.packing import pack_documents
 from soundgrid.llm.queries import fold, read_documents, vocabulary_file
-from soundgrid.llm.repeats import without_repeats
+from soundgrid.llm.repeats import cut_repeats
 from soundgrid.llm.similar import similar_groups
 from soundgrid.session import job_dir
 
@@ -32,14 +36,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def passages_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that occur earlier; a document of which nothing is left goes."""
-    left = without_repeats(docs).where(F.size("spans") > 0)
-    # A cut may fall within a character, whose other bytes then go as well.
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(F.col("rest"))
-    cut = docs.join(left.select("doc_id", rest.alias("rest")), "doc_id", "left").where("rest is null or rest != ''").withColumn("text", text)
+    cut = cut_repeats(docs)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    return cut
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

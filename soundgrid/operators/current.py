@@ -31,8 +31,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def keyed_deliveries(raw: DataFrame, cols: ReadingColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Delivered rows that have a key (non-NULL time and site), levels with NaN turned into NULL.
 
-    Without a flag column the flag is NULL.
+    Without a flag column the flag is NULL. Further columns of the input follow as they are.
     """
+    known = (cols.time, cols.site, cols.laeq, cols.lamax, cols.flag, cols.received)
     flag = F.col(cols.flag) if cols.flag in raw.columns else F.lit(None).cast("string").alias(cols.flag)
     return raw.where(F.col(cols.time).isNotNull() & F.col(cols.site).isNotNull()).select(
         F.col(cols.time),
@@ -41,6 +42,7 @@ def keyed_deliveries(raw: DataFrame, cols: ReadingColumns = DEFAULT_COLUMNS) ->
         as_level(F.col(cols.lamax)).alias(cols.lamax),
         flag,
         F.col(cols.received),
+        *(c for c in raw.columns if c not in known),
     )
 
 
@@ -48,7 +50,7 @@ def current_readings(raw: DataFrame, cols: ReadingColumns = DEFAULT_COLUMNS) ->
     """Merge deliveries into one current row per (site, timestamp): the latest ``received_at`` wins.
 
     Ties on ``received_at`` go to the greatest LAeq, then LAmax, then flag (byte order), NULL lowest.
-    Sites are exact text. The rule is a maximum, so merging any split of the input in any order, or
+    Further columns come from the same delivery and must have an order. Sites are exact text. The rule is a maximum, so merging any split of the input in any order, or
     merging the result again, gives the same table.
     """
     rows = keyed_deliveries(raw, cols)

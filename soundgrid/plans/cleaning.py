@@ -27,13 +27,12 @@ def clean_current(
     In order: the MISSING mask, the outlier strategy, alignment to each site's grid (first to last
     reading in ``cfg.step_seconds`` steps, or the per-site steps of ``site_steps``), and the quality
     label. The row-wise steps come first; they commute with alignment, which only selects rows and
-    inserts empty ones.
+    inserts empty ones. Further columns of ``current`` follow the quality label; they are NULL on inserted rows.
     """
     leveled = clean_levels(current, cfg, cols)
     aligned = align_to_grid(leveled, cfg.step_seconds, site_steps, cols)
-    return label_quality(aligned, cols).select(
-        cols.time, cols.site, cols.laeq, cols.lamax, cols.flag, cols.received, "data_quality"
-    )
+    known = [cols.time, cols.site, cols.laeq, cols.lamax, cols.flag, cols.received]
+    return label_quality(aligned, cols).select(*known, "data_quality", *(c for c in current.columns if c not in known))
 
 
 def clean_deliveries(

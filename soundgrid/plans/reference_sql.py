@@ -369,7 +369,9 @@ fields AS (
          CASE WHEN list_position(header, 'site') > 0 THEN fields[list_position(header, 'site')] END AS s,
          CASE WHEN list_position(header, 'LAeq_dB') > 0 THEN fields[list_position(header, 'LAeq_dB')] END AS a,
          CASE WHEN list_position(header, 'LAmax_dB') > 0 THEN fields[list_position(header, 'LAmax_dB')] END AS b,
-         CASE WHEN list_position(header, 'quality_flag') > 0 THEN fields[list_position(header, 'quality_flag')] END AS q
+         CASE WHEN list_position(header, 'quality_flag') > 0 THEN fields[list_position(header, 'quality_flag')] END AS q,
+         CASE WHEN list_position(header, 'battery_V') > 0 THEN fields[list_position(header, 'battery_V')] END AS v,
+         CASE WHEN list_position(header, 'temp_C') > 0 THEN fields[list_position(header, 'temp_C')] END AS c
   FROM data_lines
 ),
 tokens AS (
@@ -378,7 +380,7 @@ tokens AS (
          CASE WHEN s IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '') THEN NULL ELSE s END AS s,
          CASE WHEN a IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '') THEN NULL ELSE a END AS a,
          CASE WHEN b IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '') THEN NULL ELSE b END AS b,
-         CASE WHEN q IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '') THEN NULL ELSE q END AS q
+         CASE WHEN q IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '') THEN NULL ELSE q END AS q, v, c
   FROM fields
 ),
 parsed_uploads AS (
@@ -388,7 +390,9 @@ parsed_uploads AS (
          s AS site,
          CASE WHEN regexp_full_match(a, '\s*-?\d+(\.\d+)?\s*') THEN CAST(trim(a) AS DOUBLE) END AS LAeq_dB,
          CASE WHEN regexp_full_match(b, '\s*-?\d+(\.\d+)?\s*') THEN CAST(trim(b) AS DOUBLE) END AS LAmax_dB,
-         q AS quality_flag, uploaded_at
+         q AS quality_flag, uploaded_at,
+         CASE WHEN regexp_full_match(v, '\s*-?\d+(\.\d+)?\s*') THEN CAST(trim(v) AS DOUBLE) END AS battery_V,
+         CASE WHEN regexp_full_match(c, '\s*-?\d+(\.\d+)?\s*') THEN CAST(trim(c) AS DOUBLE) END AS temp_C
   FROM tokens
 )"""
 PARSED_UPLOADS_SQL = "WITH" + _PARSED_UPLOADS + (
@@ -427,3 +431,95 @@ SELECT m.zone, CAST(hour(e.start_time) AS INTEGER) AS hour, count(*) AS n_events
        max(e.LAeq_peak) AS max_peak
 FROM events e LEFT JOIN monitoring_sites m ON e.site = m.site
 GROUP BY 1, 2"""
+
+# Delivered and uploaded readings together, on each site's grid from campaign to campaign.
+_ALL_SOURCES = _PARSED_UPLOADS + "," + _CURRENT + """,
+uploads AS (
+  SELECT *, coalesce(upper(quality_flag) = 'MISSING', false) OR coalesce(LAeq_dB < 20 OR LAeq_dB > 110, false)
+            OR coalesce(LAmax_dB < 20 OR LAmax_dB > 120, false) AS bad
+  FROM parsed_uploads WHERE timestamp IS NOT NULL AND site IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site, timestamp ORDER BY uploaded_at DESC, file_id DESC, line_no DESC) = 1
+),
+both_sources AS (
+  SELECT *, NULL::DOUBLE AS battery_V, NULL::DOUBLE AS temp_C, 'delivered' AS source FROM nan_rule
+  UNION ALL
+  SELECT timestamp, site, CASE WHEN NOT bad THEN LAeq_dB END, CASE WHEN NOT bad THEN LAmax_dB END, quality_flag, uploaded_at,
+         battery_V, temp_C, 'uploaded'
+  FROM uploads
+),
+counted AS (
+  SELECT * FROM both_sources
+  QUALIFY row_number() OVER (PARTITION BY site, timestamp ORDER BY LAeq_dB IS NULL, source) = 1
+),
+gaps AS (
+  SELECT site, timestamp, coalesce(timestamp - lag(timestamp) OVER w > INTERVAL 24 HOUR, true) AS begins FROM counted
+  WINDOW w AS (PARTITION BY site ORDER BY timestamp)
+),
+numbered_campaigns AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY site ORDER BY timestamp) AS campaign FROM gaps),
+campaigns AS (SELECT site, min(timestamp) AS campaign_start, max(timestamp) AS campaign_end FROM numbered_campaigns GROUP BY site, campaign),
+site_grid AS (
+  SELECT b.site, unnest(generate_series(b.lo, b.hi, to_seconds(coalesce(m.sample_interval_s, 60)))) AS timestamp
+  FROM (SELECT site, min(timestamp) AS lo, max(timestamp) AS hi FROM counted GROUP BY site) b LEFT JOIN monitoring_sites m ON b.site = m.site
+),
+all_clean AS (
+  SELECT g.timestamp, g.site, c.LAeq_dB, c.LAmax_dB, c.quality_flag, c.received_at,
+         CASE WHEN c.LAeq_dB IS NULL THEN 'MISSING_OR_OUTLIER' ELSE 'OK' END AS data_quality, c.battery_V, c.temp_C, c.source, p.campaign_start
+  FROM site_grid g ASOF JOIN campaigns p ON g.site = p.site AND g.timestamp >= p.campaign_start
+  LEFT JOIN counted c ON g.site = c.site AND g.timestamp = c.timestamp
+  WHERE g.timestamp <= p.campaign_end
+)"""
+CLEAN_ALL_SOURCES_SQL = "WITH" + _ALL_SOURCES + "\nSELECT * FROM all_clean"
+CAMPAIGN_REPORT_SQL = "WITH" + _ALL_SOURCES + """,
+series AS (SELECT * REPLACE (site || '|' || strftime(campaign_start, '%x %X') AS site), site AS code FROM all_clean)""" + _events("series") + """,
+event_totals AS (SELECT site, count(*) AS n_events, sum(duration_min) AS event_minutes FROM events GROUP BY site)
+SELECT code AS site, campaign_start, max(timestamp) AS campaign_end, count(*) AS total_rows, count(*) FILTER (data_quality = 'OK') AS ok_rows,
+       avg(LAeq_dB) AS LAeq_mean, quantile_cont(LAeq_dB, 0.95) AS LAeq_p95, max(LAmax_dB) AS LAmax_max,
+       coalesce(any_value(n_events), 0) AS n_events, CAST(coalesce(any_value(event_minutes), 0) AS BIGINT) AS event_minutes
+FROM series s LEFT JOIN event_totals e ON s.site = e.site GROUP BY code, campaign_start"""
+ZONE_LEVELS_SQL = "WITH" + _CURRENT + """,
+areas AS (
+  SELECT 'zone' AS scope, m.zone, c.* FROM clean c JOIN monitoring_sites m ON c.site = m.site
+  UNION ALL SELECT 'network', 'all', * FROM clean
+),
+periods AS (
+  SELECT unnest(['day', 'month', 'year']) AS period, * FROM areas
+)
+SELECT scope, zone, period, CAST(date_trunc(period, timestamp) AS DATE) AS period_start, avg(LAeq_dB) AS LAeq_mean,
+       quantile_cont(LAeq_dB, 0.1) AS LAeq_p10, quantile_cont(LAeq_dB, 0.5) AS LAeq_p50, quantile_cont(LAeq_dB, 0.95) AS LAeq_p95,
+       max(LAmax_dB) AS LAmax_max, count(LAeq_dB) AS n_samples, count(DISTINCT site) FILTER (LAeq_dB IS NOT NULL) AS n_sites
+FROM periods GROUP BY ALL"""
+RECURRING_EVENTS_SQL = "WITH" + _CURRENT + _EVENTS + """,
+hours AS (
+  SELECT c.site, date_trunc('hour', c.timestamp) AS hour_start, bool_or(e.site IS NOT NULL) AS noisy
+  FROM clean c LEFT JOIN events e ON c.site = e.site AND c.timestamp BETWEEN e.start_time AND e.end_time
+  GROUP BY c.site, date_trunc('hour', c.timestamp) HAVING count(c.LAeq_dB) > 0
+),
+found AS (
+  SELECT site, CAST(isodow(hour_start) AS INTEGER) AS weekday, CAST(hour(hour_start) AS INTEGER) AS hour, count(*) AS n_dates, count(*) FILTER (noisy) AS event_dates
+  FROM hours GROUP BY ALL
+)
+SELECT *, event_dates / n_dates AS event_share, sum(event_dates) OVER (PARTITION BY site) / sum(n_dates) OVER (PARTITION BY site) AS site_share FROM found"""
+MONTHLY_REVISIONS_SQL = "WITH" + _CURRENT + """,
+months AS (SELECT DISTINCT date_trunc('month', timestamp)::TIMESTAMP AS month FROM clean),
+known AS (SELECT m.month, k.* FROM months m JOIN keyed k ON k.received_at < m.month + INTERVAL 1 MONTH + INTERVAL 2 DAY),
+known_bounds AS (SELECT month, site, min(timestamp) AS lo, max(timestamp) AS hi FROM known GROUP BY ALL),
+known_current AS (
+  SELECT * FROM known WHERE date_trunc('month', timestamp) = month
+  QUALIFY row_number() OVER (PARTITION BY month, site, timestamp ORDER BY received_at DESC,
+          LAeq_dB DESC NULLS LAST, LAmax_dB DESC NULLS LAST, quality_flag DESC NULLS LAST) = 1
+),
+known_grid AS (
+  SELECT month, site, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS timestamp FROM known_bounds
+),
+published AS (
+  SELECT g.month, g.site, g.timestamp, coalesce(upper(quality_flag) = 'MISSING', false) OR coalesce(LAeq_dB < 20 OR LAeq_dB > 110, false)
+         OR coalesce(LAmax_dB < 20 OR LAmax_dB > 120, false) AS bad, CASE WHEN NOT bad THEN c.LAeq_dB END AS a, CASE WHEN NOT bad THEN c.LAmax_dB END AS b
+  FROM known_grid g LEFT JOIN known_current c ON g.month = c.month AND g.site = c.site AND g.timestamp = c.timestamp
+  WHERE date_trunc('month', g.timestamp) = g.month
+)
+SELECT coalesce(p.site, f.site) AS site, CAST(coalesce(p.month, date_trunc('month', f.timestamp)) AS DATE) AS month,
+       avg(p.a) AS published_LAeq_mean, avg(f.LAeq_dB) AS final_LAeq_mean, quantile_cont(p.a, 0.95) AS published_LAeq_p95, quantile_cont(f.LAeq_dB, 0.95) AS final_LAeq_p95,
+       max(p.b) AS published_LAmax_max, max(f.LAmax_dB) AS final_LAmax_max, count(p.a) AS published_n_samples, count(f.LAeq_dB) AS final_n_samples,
+       count(*) FILTER (p.a IS DISTINCT FROM f.LAeq_dB OR p.b IS DISTINCT FROM f.LAmax_dB) AS changed_rows
+FROM published p FULL JOIN clean f ON p.site = f.site AND p.timestamp = f.timestamp
+GROUP BY ALL"""

@@ -523,3 +523,16 @@ SELECT coalesce(p.site, f.site) AS site, CAST(coalesce(p.month, date_trunc('mont
        count(*) FILTER (p.a IS DISTINCT FROM f.LAeq_dB OR p.b IS DISTINCT FROM f.LAmax_dB) AS changed_rows
 FROM published p FULL JOIN clean f ON p.site = f.site AND p.timestamp = f.timestamp
 GROUP BY ALL"""
+_BEFORE_CUTOFF = _CURRENT.replace("FROM noise_readings WHERE", "FROM noise_readings WHERE received_at < TIMESTAMP '2025-07-01 00:00:00' AND")
+ARCHIVE_CHANGES_SQL = f"""
+WITH old AS (WITH{_BEFORE_CUTOFF} SELECT * FROM clean), new AS (WITH{_CURRENT} SELECT * FROM clean),
+lines AS (
+  SELECT coalesce(n.site, o.site) AS site, CAST(date_trunc('month', coalesce(n.timestamp, o.timestamp)) AS DATE) AS month,
+         n.site IS NOT NULL AS after, o.site IS NOT NULL AS before,
+         (n.LAeq_dB, n.LAmax_dB, n.quality_flag, n.received_at, n.data_quality) IS DISTINCT FROM (o.LAeq_dB, o.LAmax_dB, o.quality_flag, o.received_at, o.data_quality)
+         OR n.site IS NULL OR o.site IS NULL AS changed
+  FROM new n FULL JOIN old o ON n.site = o.site AND n.timestamp = o.timestamp
+)
+SELECT site, month, CASE WHEN NOT bool_or(before) THEN 'new' WHEN NOT bool_or(after) THEN 'removed' WHEN bool_or(changed) THEN 'changed' ELSE 'unchanged' END AS status,
+       count(*) FILTER (after) AS n_rows, count(*) FILTER (changed) AS changed_rows
+FROM lines GROUP BY site, month"""

@@ -67,3 +67,11 @@ def test_strict_read_fails_on_a_bad_time(spark, tmp_path):
     )
     with pytest.raises(Exception, match="cannot parse column timestamp"):
         read_csv(spark, str(bad), CLEAN_SCHEMA).collect()
+
+
+def test_each_file_has_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("﻿timestamp,site,LAeq_dB,LAmax_dB\n2026-01-01 00:00:00,A,50.0,55.0\n2026-01-01T00:01:00+02:00,A,51.0,56.0\n")
+    (tmp_path / "b.csv").write_text('LAmax_dB,LAeq_dB,temp_C,site,timestamp,quality_flag\r\n65.0,60.0,3.1,"B, north",2026-01-01 00:00,OK\r\n,61.0\r\n\r\n')
+    (tmp_path / "c.csv").write_text("timestamp,site,LAeq_dB,LAmax_dB\n")
+    rows = {(r.site, r.LAeq_dB, r.LAmax_dB, r.quality_flag, r.timestamp is None) for r in read_raw_readings_csv(spark, str(tmp_path)).collect()}
+    assert rows == {("A", 50.0, 55.0, None, False), ("A", 51.0, 56.0, None, True), ("B, north", 60.0, 65.0, "OK", False), (None, 61.0, None, None, True)}

@@ -1,6 +1,6 @@
 """Time arithmetic on wall-clock ``TIMESTAMP_NTZ`` values.
 
-Everything goes through microseconds since 1970-01-01 00:00:00, put together from the date and the time of day.
+Everything goes through microseconds since 1970-01-01 00:00:00, put together from the parts of the interval since then.
 ``timestampdiff`` and ``date_trunc`` are avoided: they convert through the session zone and its daylight saving.
 """
 
@@ -19,11 +19,9 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a wall-clock time."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    seconds = (F.extract(F.lit("SECOND"), ts) * MICROS_PER_SECOND).cast("long")
-    day = F.unix_date(F.to_date(ts)).cast("long")
-    minutes = (F.hour(ts) * 60 + F.minute(ts)).cast("long")
-    return day * MICROS_PER_DAY + minutes * MICROS_PER_MINUTE + seconds
+    since = (F.col(ts) if isinstance(ts, str) else ts) - F.expr(_EPOCH)
+    day, hour, minute, second = (F.extract(F.lit(part), since) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return ((day.cast("long") * 24 + hour) * 60 + minute) * MICROS_PER_MINUTE + (second * MICROS_PER_SECOND).cast("long")
 
 
 def micros_between(start: Column, end: Column) -> Column:

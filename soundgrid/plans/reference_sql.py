@@ -536,3 +536,12 @@ lines AS (
 SELECT site, month, CASE WHEN NOT bool_or(before) THEN 'new' WHEN NOT bool_or(after) THEN 'removed' WHEN bool_or(changed) THEN 'changed' ELSE 'unchanged' END AS status,
        count(*) FILTER (after) AS n_rows, count(*) FILTER (changed) AS changed_rows
 FROM lines GROUP BY site, month"""
+# Readings later than 30 minutes before the latest one received strictly earlier, and their events up to the last watermark.
+_IN_TIME = """
+met AS (
+  SELECT *, max(timestamp) OVER (ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS latest
+  FROM noise_readings WHERE timestamp IS NOT NULL AND site IS NOT NULL
+),
+in_time AS (SELECT * FROM met WHERE latest IS NULL OR timestamp > latest - INTERVAL 30 MINUTE),"""
+FINAL_EVENTS_SQL = "WITH" + _IN_TIME + _CURRENT.replace("FROM noise_readings WHERE", "FROM in_time WHERE") + _EVENTS + """
+SELECT * FROM events WHERE end_time + INTERVAL 1 MINUTE <= (SELECT max(timestamp) FROM met) - INTERVAL 30 MINUTE"""

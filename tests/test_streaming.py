@@ -3,9 +3,11 @@
 from datetime import datetime, timedelta
 
 from soundgrid.operators.current import current_readings
-from soundgrid.plans.cleaning import clean_current
+from soundgrid.operators.events import detect_events
+from soundgrid.plans.cleaning import clean_current, clean_with_rolling_stats
 from soundgrid.plans.incremental import refresh, stored_output
 from soundgrid.sources.logger_files import parse_logger_files
+from soundgrid.streaming.alerts import run_event_alerts
 from soundgrid.streaming.jobs import run_refresh_stream, run_upload_ingest, run_upsert_stream
 from tests.readings import SCHEMA
 
@@ -84,3 +86,22 @@ def test_upload_ingest_parses_each_file_once(spark, tmp_path):
     final = run_upload_ingest(spark, landing, root)
     want = parse_logger_files(spark.createDataFrame(files, schema))
     assert as_set(final) == as_set(want)
+
+
+def test_alarms_do_not_depend_on_batches_or_stops(spark, tmp_path):
+    # made-up levels for the test: a rising noise every 40 minutes at one site, ended by a site that goes on
+    levels = [50.0 + m % 3 + {20: 8, 21: 16, 22: 32}.get(m % 40, 0) for m in range(200)]
+    rows = [(at(m), "A", level, level + 5, "OK", at(m + 1)) for m, level in enumerate(levels)]
+    rows += [(at(m), "B", 60.0, 65.0, "OK", at(m + 1)) for m in range(0, 260, 5)]
+    rows += [(at(21), "A", 20.0, 25.0, "OK", at(100)), (at(95), "A", 51.0, 56.0, "OK", at(101))]  # too late; in time
+    rows.sort(key=lambda r: r[5])
+    expected = {(r.start_time, r.end_time) for r in detect_events(clean_with_rolling_stats(current_readings(spark.createDataFrame([r for r in rows if r[2] != 20.0], SCHEMA)))).collect()}
+    assert len(expected) >= 4
+    landing, root = str(tmp_path / "in"), str(tmp_path / "out")
+    land(spark, rows[:75], landing)  # parts rows that arrive together
+    early = run_event_alerts(spark, landing, root).collect()
+    land(spark, rows[75:], landing)
+    found = run_event_alerts(spark, landing, root, closing=True).collect()
+    assert len(early) == 1 and set(early) < set(found) and len(found) == len(set(found))
+    last = max(r[0] for r in rows) - timedelta(minutes=31)
+    assert {(r.start_time, r.end_time) for r in found} == {x for x in expected if x[1] <= last}

@@ -13,12 +13,13 @@ from soundgrid.functions.timebins import MICROS_PER_HOUR, MICROS_PER_MINUTE, MIC
 from soundgrid.operators.campaigns import align_campaigns, merge_sources, summarise_campaigns
 from soundgrid.operators.clean import clean_levels
 from soundgrid.operators.current import keyed_deliveries
+from soundgrid.operators.episodes import shared_episodes
 from soundgrid.operators.events import detect_events
 from soundgrid.operators.level_counts import count_levels, merge_counts, metrics_of_counts
 from soundgrid.operators.ranges import explode_range
 from soundgrid.operators.rolling import INDEX
 from soundgrid.plans.cleaning import CLEAN_COLUMNS, clean_with_rolling_stats
-from soundgrid.plans.queries import clean, current
+from soundgrid.plans.queries import clean, current, events
 from soundgrid.plans.storage import read_table, write_table
 from soundgrid.session import materialize, table_dir
 from soundgrid.sources.logger_files import uploads_as_deliveries
@@ -87,6 +88,11 @@ def recurring_events(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def shared_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its episode, to tell area-wide noise such as aircraft or storms from local sources."""
+    return shared_episodes(materialize(events(spark, data_dir)), read_sites(spark, data_dir))
+
+
 def _published_bounds(rows: DataFrame) -> DataFrame:
     """First and last reading time of each site as known when each month was published: ``site, month, first_time, last_time``.
 

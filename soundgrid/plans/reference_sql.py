@@ -499,6 +499,24 @@ found AS (
   FROM hours GROUP BY ALL
 )
 SELECT *, event_dates / n_dates AS event_share, sum(event_dates) OVER (PARTITION BY site) / sum(n_dates) OVER (PARTITION BY site) AS site_share FROM found"""
+SHARED_EVENTS_SQL = "WITH RECURSIVE" + _CURRENT + _EVENTS + """,
+near AS (
+  SELECT DISTINCT a.site, b.site AS other FROM monitoring_sites a JOIN monitoring_sites b ON a.site <> b.site AND abs(a.latitude - b.latitude) < 0.05
+  WHERE 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2)))) <= 5
+),
+links AS (
+  SELECT a.site, a.start_time, b.site AS other, b.start_time AS other_start
+  FROM events a JOIN near USING (site) JOIN events b ON b.site = near.other AND a.start_time <= b.end_time AND b.start_time <= a.end_time
+),
+reached AS (
+  SELECT site, start_time, site AS other, start_time AS other_start FROM events
+  UNION
+  SELECT r.site, r.start_time, l.other, l.other_start FROM reached r JOIN links l ON l.site = r.other AND l.start_time = r.other_start
+)
+SELECT r.site, r.start_time, min(e.start_time) AS episode_start, max(e.end_time) AS episode_end, count(DISTINCT e.site) AS n_sites,
+  first(e.site ORDER BY e.LAeq_peak DESC, e.site) AS loudest_site, max(e.LAeq_peak) AS LAeq_peak
+FROM reached r JOIN events e ON e.site = r.other AND e.start_time = r.other_start GROUP BY r.site, r.start_time"""
 MONTHLY_REVISIONS_SQL = "WITH" + _CURRENT + """,
 months AS (SELECT DISTINCT date_trunc('month', timestamp)::TIMESTAMP AS month FROM clean),
 known AS (SELECT m.month, k.* FROM months m JOIN keyed k ON k.received_at < m.month + INTERVAL 1 MONTH + INTERVAL 2 DAY),

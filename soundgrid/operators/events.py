@@ -117,7 +117,7 @@ def number_runs(
     return rows.join(runs, on=[*keys, CHUNK, "_frag"], how="inner").drop("_chunk_first", "_chunk_last")
 
 
-def run_summaries(
+def run_fragments(
     points: DataFrame,
     *,
     by: Sequence[str] = (),
@@ -125,15 +125,13 @@ def run_summaries(
     cols: ReadingColumns = DEFAULT_COLUMNS,
     chunk_rows: int = ROLLING_CHUNK_ROWS,
 ) -> DataFrame:
-    """One row per run: ``_run``, first and last time, peak, level sum and count, row count.
+    """One row for the part of each run in each chunk: positions, times, peak, level sum and count, row count.
 
-    Fragments are summarised in the pass that finds them (the grouping reuses that pass's
-    partitioning), then merged across chunk edges on the small fragment table, so the readings are
-    read and shuffled once.
+    Parts are summarised in the pass that finds them, as the grouping reuses that pass's partitioning.
     """
     keys = [*by, cols.site]
     rows = _fragments(points, keys, step_seconds, cols, chunk_rows)
-    frags = rows.groupBy(*keys, CHUNK, "_frag", "_chunk_first", "_chunk_last").agg(
+    return rows.groupBy(*keys, CHUNK, "_frag", "_chunk_first", "_chunk_last").agg(
         F.min(INDEX).alias("_first_idx"),
         F.max(INDEX).alias("_last_idx"),
         F.min(cols.time).alias("_start"),
@@ -143,7 +141,12 @@ def run_summaries(
         F.count(cols.laeq).alias("_n"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    return _stitch(frags, keys).groupBy(*keys, "_run").agg(
+
+
+def join_fragments(fragments: DataFrame, *, by: Sequence[str] = (), cols: ReadingColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """One row per run from the parts that ``run_fragments`` found: ``_run``, first and last time, peak, mean, row count."""
+    keys = [*by, cols.site]
+    return _stitch(fragments, keys).groupBy(*keys, "_run").agg(
         F.min("_start").alias("start_time"),
         F.max("_end").alias("end_time"),
         F.max("_peak").alias("LAeq_peak"),
@@ -152,6 +155,18 @@ def run_summaries(
     )
 
 
+def run_summaries(
+    points: DataFrame,
+    *,
+    by: Sequence[str] = (),
+    step_seconds: int | None = 60,
+    cols: ReadingColumns = DEFAULT_COLUMNS,
+    chunk_rows: int = ROLLING_CHUNK_ROWS,
+) -> DataFrame:
+    """One row per run; the readings are read and shuffled once, as only the small parts of runs meet across chunks."""
+    return join_fragments(run_fragments(points, by=by, step_seconds=step_seconds, cols=cols, chunk_rows=chunk_rows), by=by, cols=cols)
+
+
 def event_runs(runs: DataFrame, cols: ReadingColumns = DEFAULT_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
     """Per flagged row: its run's first time (``run_start``) and row count (``run_rows``)."""
     run = Window.partitionBy(*by, cols.site, "_run")

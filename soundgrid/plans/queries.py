@@ -36,7 +36,7 @@ from soundgrid.operators.windows import Bins, multi_width_metrics, window_metric
 from soundgrid.plans.cleaning import clean_current, clean_with_rolling_stats
 from soundgrid.plans.storage import read_table, report_events, write_table
 from soundgrid.session import materialize, table_dir
-from soundgrid.sources.tables import read_readings, read_site_steps
+from soundgrid.sources.tables import READING_COLUMNS, read_readings, read_site_steps
 
 COLS = ReadingColumns()
 REPORT_SITE = "NM00000"
@@ -80,9 +80,11 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored table (if any) and the new deliveries are merged by the same latest-delivery rule, so
     rerunning with the same input leaves the table unchanged.
     """
-    from soundgrid.plans.jobs import merge_into_current
+    from soundgrid.plans.monthly import merge_by_month
 
-    return merge_into_current(spark, read_readings(spark, data_dir), table_dir(spark, data_dir, "upsert_readings"))
+    path = table_dir(spark, data_dir, "upsert_readings")
+    merge_by_month(read_readings(spark, data_dir), path)
+    return read_table(spark, path).select(*READING_COLUMNS)
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,8 +439,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2025-
     raw = read_readings(spark, data_dir)
     state = table_dir(spark, data_dir, "incremental", uuid.uuid4().hex)
     before = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
-    refresh(spark, raw.where(before), state)
-    return refresh(spark, raw.where(~before), state)
+    refresh(raw.where(before), state)
+    return refresh(raw.where(~before), state)
 
 
 def events_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:

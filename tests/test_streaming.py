@@ -64,10 +64,10 @@ def test_replayed_refresh_batch_leaves_state_unchanged(spark, tmp_path):
     state = str(tmp_path / "state")
     batch1 = spark.createDataFrame(FIRST, SCHEMA)
     batch2 = spark.createDataFrame(LATER, SCHEMA)
-    refresh(spark, batch1, state, version=0)
-    refresh(spark, batch2, state, version=1)
+    refresh(batch1, state)
+    refresh(batch2, state)
     once = {n: as_set(stored_output(spark, state, n)) for n in ("clean", "events", "hourly_metrics")}
-    refresh(spark, batch2, state, version=1)
+    refresh(batch2, state)
     twice = {n: as_set(stored_output(spark, state, n)) for n in ("clean", "events", "hourly_metrics")}
     assert once == twice
 

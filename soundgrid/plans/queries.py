@@ -80,11 +80,11 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored table (if any) and the new deliveries are merged by the same latest-delivery rule, so
     rerunning with the same input leaves the table unchanged.
     """
-    from soundgrid.plans.monthly import merge_by_month
+    from soundgrid.plans.monthly import merge_by_month, read_months
 
     path = table_dir(spark, data_dir, "upsert_readings")
-    merge_by_month(read_readings(spark, data_dir), path)
-    return read_table(spark, path).select(*READING_COLUMNS)
+    merged = merge_by_month(read_readings(spark, data_dir), path)
+    return read_months(spark, path, merged.schema).select(*READING_COLUMNS)
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,3 +139,11 @@ def test_hot_key_copies_are_counted_not_gathered(spark):
     dups = {(r.timestamp.strftime("%H:%M:%S")): (r.n_rows, r.n_versions) for r in duplicate_keys(df).collect()}
     assert dups == {"00:00:00": (4500, 2)}
     assert [r.LAeq_dB for r in current_readings(df).orderBy("timestamp").collect()] == [51.0, 53.0, 52.0]
+
+
+def test_grid_join_sends_no_readings_to_every_task(spark, raw, capsys):
+    clean = clean_deliveries(raw)
+    clean.collect()
+    clean.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

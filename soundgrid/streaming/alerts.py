@@ -116,14 +116,14 @@ def report_final_events(batch: DataFrame, number: int, state: str, cfg: EventCon
     commit_version(now.withColumn("reported", mark), posixpath.join(state, "clock"), number)
 
 
-def run_event_alerts(spark: SparkSession, landing: str, root: str, closing: bool = False) -> DataFrame:
+def run_event_alerts(spark: SparkSession, landing: str, root: str, closing: bool = False, files_per_batch: int = 1) -> DataFrame:
     """Stream landed deliveries, in order of arrival, into a table of alarms; returns all alarms so far.
 
     With ``closing``, the stream is over: events up to 30 minutes before the very last reading are reported as well.
     """
     state = posixpath.join(root, "state")
     query = (
-        delivery_stream(spark, landing)
+        delivery_stream(spark, landing, files_per_batch)
         .writeStream.foreachBatch(lambda batch, number: report_final_events(batch, number, state))
         .option("checkpointLocation", posixpath.join(root, "_checkpoint"))
         .trigger(availableNow=True)

@@ -3,7 +3,7 @@
 from soundgrid.config import CleanConfig
 from soundgrid.plans.files import preprocess_file
 from soundgrid.plans.pipeline import CLEAN_SCHEMA
-from soundgrid.sources.csv_io import read_csv, read_raw_readings_csv, write_csv
+from soundgrid.sources.csv_io import in_one_task, read_csv, read_raw_readings_csv, write_csv
 
 RAW_CSV = """timestamp,site,LAeq_dB,LAmax_dB,quality_flag
 2026-01-01 00:01:00,A,20.0,120.0,OK
@@ -75,3 +75,12 @@ def test_each_file_has_its_own_header(spark, tmp_path):
     (tmp_path / "c.csv").write_text("timestamp,site,LAeq_dB,LAmax_dB\n")
     rows = {(r.site, r.LAeq_dB, r.LAmax_dB, r.quality_flag, r.timestamp is None) for r in read_raw_readings_csv(spark, str(tmp_path)).collect()}
     assert rows == {("A", 50.0, 55.0, None, False), ("A", 51.0, 56.0, None, True), ("B, north", 60.0, 65.0, "OK", False), (None, 61.0, None, None, True)}
+
+
+def test_one_file_keeps_the_order_without_sorting_in_the_task_that_writes_it(spark, tmp_path):
+    rows = spark.range(5000, numPartitions=7).selectExpr("id", "hash(id) AS level").orderBy("level", "id")
+    one = in_one_task(rows)
+    assert one.rdd.getNumPartitions() == 1 and "Sort" not in one._jdf.queryExecution().executedPlan().toString()
+    write_csv(rows, str(tmp_path / "out"), single_file=True)
+    (file,) = (tmp_path / "out").glob("*.csv")
+    assert file.read_text().splitlines() == ["id,level", *(f"{r.id},{r.level}" for r in rows.collect())]

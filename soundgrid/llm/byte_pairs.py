@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from soundgrid.llm.arrays import text_bytes
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 250_000
 LONGEST_KEPT = 100
 
 #: The split of byte-level vocabularies into contractions, letters, digits, other characters and blanks.
@@ -87,15 +87,18 @@ class PairMerges:
 
 
 class _Kept(dict):
-    """What ``work`` gives for each word, worked out once and forgotten when there are too many."""
+    """What ``work`` gives for each word. Of the words before the last ``KEPT_WORDS`` new ones, those not met again are forgotten."""
 
     def __init__(self, work: Callable):
-        self.work = work
+        self.work, self.older = work, {}
 
     def __missing__(self, word: str):
-        value = self.work(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.work(word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= KEPT_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = value
         return value
@@ -110,12 +113,19 @@ class ByteVocabulary:
             raise ValueError("this is no plain byte-level byte-pair vocabulary")
         self.special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.counts = _Kept(PairMerges(vocabulary).count)
+        self.source = source
+
+    @functools.cached_property
+    def counts(self) -> _Kept:
+        return _Kept(PairMerges(json.loads(self.source)).count)
+
+    @functools.cached_property
+    def ids(self) -> _Kept:
         byte = {c: b for b, c in enumerate(_byte_names())}
-        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary["model"]["vocab"].items() if token not in self.special}
+        ranks = {bytes(byte[c] for c in token): i for token, i in json.loads(self.source)["model"]["vocab"].items() if token not in self.special}
         encoding = tiktoken.Encoding("bytes", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         encode = encoding.encode_ordinary
-        self.ids = _Kept(lambda word: struct.pack(f"<{len(ids := encode(word))}I", *ids))
+        return _Kept(lambda word: struct.pack(f"<{len(ids := encode(word))}I", *ids))
 
     def _parts(self, text: str) -> list[str]:
         """Text between special strings at even places, special strings at odd ones."""

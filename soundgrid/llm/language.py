@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from soundgrid.llm.arrays import slices
 from soundgrid.llm.letters import LetterModels, counted_letters, letter_models
 
+SCORED_BYTES = 1 << 20
+
 
 def train_language_models(documents: DataFrame, per_language: int = 4000) -> LetterModels | None:
     """Learn from the rows of ``documents`` (doc_id, text, lang) that have text and language.
@@ -35,7 +37,7 @@ def train_language_models(documents: DataFrame, per_language: int = 4000) -> Let
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SCORED_BYTES):
                 scores, letters, _ = model.text_scores(part["text"])
                 yield pa.record_batch({"entropy": (-scores.max(axis=1) / np.maximum(letters, 1))[letters > 0]})
 
@@ -63,7 +65,7 @@ def identify_language(documents: DataFrame, model: LetterModels | None, strict:
         names = np.array([*model.languages, "und"], object)
         mean, sd = model.bounds
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SCORED_BYTES):
                 scores, letters, words = model.text_scores(part["text"])
                 known = part["letters"].to_numpy(zero_copy_only=False) & (letters > 0)
                 best = scores.argmax(axis=1)

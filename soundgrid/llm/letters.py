@@ -94,10 +94,9 @@ class LetterModels:
 
     def word_scores(self, letters: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """Log probability of each word by each language."""
-        found = list(grams(letters, begins))
         total = np.full((len(letters), len(self.languages)), -np.log(self.letters))
         # From short to long: a longer n-gram that is known replaces the value, an unknown one is weighted by its context.
-        for n, (keys, inside) in enumerate(found):
+        for n, (keys, inside) in enumerate(grams(letters, begins)):
             at = np.minimum(np.searchsorted(self.keys[n], keys), len(self.keys[n]) - 1)
             known = inside & (self.keys[n][at] == keys)
             other = np.flatnonzero(inside & ~known)

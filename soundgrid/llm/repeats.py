@@ -338,5 +338,6 @@ def cut_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         return pa.array([_without(x.as_py().encode(), _merged(found)).decode(errors="ignore") if found else x.as_py() for x, found in rows], pa.string())
 
     rows, spans = _with_spans(documents, length)
-    left = rows.withColumn("text", cut("text", spans)).where(F.col(spans).isNull() | (F.col("text") != ""))
+    # Spark would cut a text twice, for the filter and for the result, if it held the function for repeatable.
+    left = rows.withColumn("text", cut.asNondeterministic()("text", spans)).where(F.col(spans).isNull() | (F.col("text") != ""))
     return left.select(documents.columns)

@@ -70,6 +70,11 @@ def test_cut_texts_keep_their_rows_and_characters(spark):
     assert {r["doc_id"]: r["text"] for r in cut.collect()} == {0: texts[0], 1: "twoî", 3: None, 4: "", 5: texts[5], 6: texts[6], 7: " \ufffd", None: passage}
 
 
+def test_each_text_is_cut_once(spark, capsys):
+    cut_repeats(documents(spark)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_groups_of_copies_around_the_threshold(spark):
     words = prose(200, 30).split()
     texts = []

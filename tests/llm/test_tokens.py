@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from soundgrid.llm import byte_pairs
 from soundgrid.llm.byte_pairs import count_tokens
 from soundgrid.llm.chat import format_conversations, formatting_digests, parse_conversation
 from soundgrid.llm.packing import pack_documents, packing_plan
@@ -30,6 +31,16 @@ def test_counts_equal_the_library(spark, ids):
     assert {i: r["n_bytes"] for i, r in found.items()} == {i * 3 + 1: len((t or "").encode()) for i, t in enumerate(TEXTS)}
 
 
+def test_frequent_words_are_kept_and_rare_ones_forgotten(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KEPT_WORDS", 10)
+    worked = []
+    kept = byte_pairs._Kept(lambda word: worked.append(word) or len(word))
+    for i in range(100):
+        assert kept["often"] == 5 and kept[f"rare{i}"] == len(f"rare{i}")
+        assert len(kept) <= 10 and len(kept.older) <= 10
+    assert worked.count("often") == 1 and len(worked) == 101
+
+
 def test_packed_pieces_hold_all_tokens(spark, ids):
     sequences, pieces = defaultdict(list), defaultdict(dict)
     for r in pack_documents(documents(spark), VOCABULARY, 128).collect():
